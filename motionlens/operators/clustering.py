@@ -132,27 +132,24 @@ def silhouette_squared(labelled: DataFrame, col: str = SCALED, dims: int = 16) -
     norm = None
     for it in items:
         norm = it * it if norm is None else norm + it * it
+    staged = labelled.select(CLUSTER, col).withColumn("_norm", norm)
     mean_d = {}
     for c, s in stats.items():
         dot = None
         for it, v in zip(items, s["s"]):
             t = it * F.lit(v / s["n"])
             dot = t if dot is None else dot + t
-        mean_d[c] = norm - F.lit(2.0) * dot + F.lit(s["q"] / s["n"])
-    a = None
-    for c in stats:
-        t = F.when(F.col(CLUSTER) == F.lit(c), mean_d[c])
-        a = t if a is None else F.coalesce(a, t)
-    b = None
-    for c in stats:
-        t = F.when(F.col(CLUSTER) != F.lit(c), mean_d[c])
-        b = t if b is None else F.least(b, t)
-    size = None
-    for c, s in stats.items():
-        t = F.when(F.col(CLUSTER) == F.lit(c), F.lit(s["n"]))
-        size = t if size is None else F.coalesce(size, t)
-    s_i = F.when((size == 1) | (F.greatest(a, b) == 0), F.lit(0.0)).otherwise((b - a) / F.greatest(a, b))
-    return float(labelled.select(s_i.alias("s")).agg(F.avg("s")).first()[0])
+        mean_d[f"_d{c}"] = F.col("_norm") - F.lit(2.0) * dot + F.lit(s["q"] / s["n"])
+    # Each distance column is computed once; a, b and the cluster size then refer to the columns.
+    staged = staged.select(CLUSTER, *[e.alias(n) for n, e in mean_d.items()])
+    own = F.col(CLUSTER)
+    a = F.coalesce(*[F.when(own == F.lit(c), F.col(f"_d{c}")) for c in stats])
+    b = F.least(*[F.when(own != F.lit(c), F.col(f"_d{c}")) for c in stats])
+    size = F.coalesce(*[F.when(own == F.lit(c), F.lit(s["n"])) for c, s in stats.items()])
+    staged = staged.select(a.alias("a"), b.alias("b"), size.alias("size"))
+    m = F.greatest(F.col("a"), F.col("b"))
+    s_i = F.when((F.col("size") == 1) | (m == 0), F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / m)
+    return float(staged.select(s_i.alias("s")).agg(F.avg("s")).first()[0])
 
 
 def silhouette_euclidean(sample: DataFrame, col: str = SCALED, max_rows: int = 50_000) -> tuple[int, float | None]:

@@ -62,8 +62,13 @@ def null_profile(typed: Mapping[str, DataFrame], columns: Sequence[str] = REQUIR
 
 
 def one_per_reading(typed: DataFrame) -> DataFrame:
-    """Collapse re-delivered copies of a reading (same row id, same values) into one row."""
-    return typed.dropDuplicates([ROW_ID])
+    """Collapse re-delivered copies of a reading into one row.
+
+    Copies carry the same id and the same values, so whole-row distinct keeps one row per id; it
+    plans as a hash aggregate with map-side combining (dropping duplicates by id alone would keep
+    a first() of every string column, which plans as a sort aggregate).
+    """
+    return typed.distinct()
 
 
 def prefer_current(current: DataFrame, legacy: DataFrame | None) -> DataFrame:

@@ -12,11 +12,40 @@ from motionlens.functions.vectors import norm3
 from motionlens.operators import features as feat
 from motionlens.operators import quality
 from motionlens.plans import ingest
+from motionlens.plans import sqlparts as sql
 from motionlens.plans.stages import Run
 from motionlens.schema import CHANNELS, FEATURES, LABEL, MAGNITUDES, ROW_ID, SCALED, SENSOR_AXES, SUBJECT
 
 FEATURE_COLUMNS = [ROW_ID, LABEL, SUBJECT, *FEATURES, SCALED]
 
+_CTES = sql.feature_ctes(ingest.CLEAN_READINGS_SQL)
+
+# Reference SQL (DuckDB) of the feature table.
+BUILD_FEATURES_SQL = f"WITH {_CTES} SELECT row_id, activity, subject, {sql.features_list()}, {sql.scaled_list()} AS scaled FROM m, r"
+
+# Reference SQL of the mean magnitudes per activity.
+ACTIVITY_INTENSITY_SQL = (
+    f"WITH {_CTES} SELECT activity, count(*) AS rows, "
+    + ", ".join(f"avg({m}) AS mean_{m}" for m in MAGNITUDES)
+    + " FROM m GROUP BY activity"
+)
+
+# Reference SQL of the exact fences.
+IQR_BOUNDS_SQL = f"WITH {_CTES} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS channel, q1_{c} AS q1, q3_{c} AS q3, lo_{c} AS lo, hi_{c} AS hi FROM b" for c in CHANNELS
+)
+
+# Reference SQL of the clipped channels, magnitudes, assembled and scaled features.
+WINSORIZE_SQL = f"WITH {_CTES} SELECT row_id, {sql.channel_list()} FROM c"
+MAGNITUDES_SQL = f"WITH {_CTES} SELECT row_id, {', '.join(MAGNITUDES)} FROM m"
+ASSEMBLE_FEATURES_SQL = f"WITH {_CTES} SELECT row_id, [{sql.features_list()}] AS features FROM m"
+MINMAX_SCALE_SQL = f"WITH {_CTES} SELECT row_id, {sql.scaled_list()} AS scaled FROM m, r"
+BOUNDS_CHECK_SQL = f"WITH {_CTES} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS channel, CAST(count(*) FILTER (WHERE {c} < lo_{c} OR {c} > hi_{c}) AS BIGINT) AS violations, "
+    f"count(*) FILTER (WHERE {c} < lo_{c} OR {c} > hi_{c}) = 0 AS passed FROM c, b"
+    for c in CHANNELS
+)
+
 
 @dataclass
 class FeatureResult:
@@ -36,18 +65,13 @@ def build(spark: SparkSession, folder: str, method: str = "exact", run: Run | No
     run = run or Run(spark, folder, "features")
     clean = clean_stage(spark, folder, run)
     model = feat.feature_pipeline(method).fit(clean)
-    clipper, scaler = feat.pipeline_parts(model)
+    clipper, _ = feat.pipeline_parts(model)
     out = model.transform(clean).select(*FEATURE_COLUMNS)
-    quality.require_in_bounds(clipper.transform(clean), clipper.fences())
+    # Fences and per-feature ranges are stored at full precision with the saved preprocessing.
     model.write().overwrite().save(run.path("preprocessing"))
-    fences = {c: v for c, v in zip(CHANNELS, zip(clipper.getOrDefault(clipper.lower), clipper.getOrDefault(clipper.upper)))}
-    run.store(spark.createDataFrame([(c, lo, hi) for c, (lo, hi) in fences.items()], "channel string, lo double, hi double").coalesce(1), "fences")
-    run.store(
-        spark.createDataFrame([(c, lo, hi) for c, lo, hi in scaler.ranges()], "feature string, min double, max double").coalesce(1),
-        "feature_ranges",
-    )
     stored = run.store(out, "features")
-    return FeatureResult(stored, model, fences, run)
+    quality.require_in_bounds(stored, clipper.fences())
+    return FeatureResult(stored, model, clipper.fences(), run)
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motionlens.functions.parsing import blank_to_null, decimal_text, finite, whole_number
+from motionlens.functions.parsing import blank_to_null, finite, parsed_decimal, whole_value
 from motionlens.schema import AXES, CHANNELS, LABEL, ROW_ID, SENSORS, SUBJECT
 
 READING_KEY = "reading_id"
@@ -44,32 +44,38 @@ def _column(df: DataFrame, name: str):
     return F.col(f"`{stored}`")
 
 
-def type_current(raw: DataFrame) -> DataFrame:
-    """Current uploads in canonical shape; non-finite channel values become null."""
-    df = normalize_columns(raw)
-    cols = [F.col(READING_KEY).alias(ROW_ID)]
+def _typed(df: DataFrame, recorded_at, source: str) -> DataFrame:
+    """Parse text once per value in a first projection, then apply the finite and whole-number
+    rules to the parsed columns in a second one."""
+    dtypes = dict(df.dtypes)
+    first = [F.col(READING_KEY).alias(ROW_ID)]
     for c in CHANNELS:
         src = _column(df, c)
-        typed = finite(src) if dict(df.dtypes)[find_column(df, c)] in ("double", "float") else decimal_text(src)
-        cols.append(typed.cast("double").alias(c))
-    cols += [
-        whole_number(_column(df, LABEL)).alias(LABEL),
+        numeric = dtypes[find_column(df, c)] in ("double", "float", "int", "bigint", "decimal")
+        first.append((src.cast("double") if numeric else parsed_decimal(src.cast("string"))).alias(c))
+    first += [
+        parsed_decimal(_column(df, LABEL).cast("string")).alias("_label"),
         blank_to_null(_column(df, SUBJECT)).alias(SUBJECT),
-        F.col("recorded_at").cast("timestamp_ntz").alias("recorded_at"),
-        F.lit("current").alias("source"),
+        recorded_at.alias("recorded_at"),
     ]
-    return df.select(*cols)
+    staged = df.select(*first)
+    return staged.select(
+        ROW_ID,
+        *[finite(F.col(c)).alias(c) for c in CHANNELS],
+        whole_value(finite(F.col("_label"))).alias(LABEL),
+        SUBJECT,
+        "recorded_at",
+        F.lit(source).alias("source"),
+    )
+
+
+def type_current(raw: DataFrame) -> DataFrame:
+    """Current uploads in canonical shape; non-finite channel values become null."""
+    df = normalize_columns(raw)
+    return _typed(df, F.col("recorded_at").cast("timestamp_ntz"), "current")
 
 
 def type_legacy(raw: DataFrame) -> DataFrame:
     """The all-text legacy export in canonical shape, one row per stored row, none dropped."""
     df = normalize_columns(raw)
-    cols = [F.col(READING_KEY).alias(ROW_ID)]
-    cols += [decimal_text(_column(df, c)).alias(c) for c in CHANNELS]
-    cols += [
-        whole_number(_column(df, LABEL)).alias(LABEL),
-        blank_to_null(_column(df, SUBJECT)).alias(SUBJECT),
-        F.lit(None).cast("timestamp_ntz").alias("recorded_at"),
-        F.lit("legacy").alias("source"),
-    ]
-    return df.select(*cols)
+    return _typed(df, F.lit(None).cast("timestamp_ntz"), "legacy")

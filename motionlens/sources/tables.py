@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,14 @@ def shared_dir(spark: SparkSession) -> str:
     Executors can be lost at any time, so intermediate results are written to this shared folder
     rather than to machine-local storage.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        # A single-machine session without the setting gets a fresh folder of its own.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="motionlens-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
