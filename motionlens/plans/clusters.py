@@ -9,10 +9,38 @@ from pyspark.sql import functions as F
 
 from motionlens.operators import clustering, reports, sampling
 from motionlens.operators.features import pipeline_parts
-from motionlens.plans import features
-from motionlens.schema import CLUSTER, ROW_ID
+from motionlens.plans import features, ingest
+from motionlens.plans import sqlparts as sql
+from motionlens.schema import CLUSTER, FEATURES, ROW_ID
 from motionlens.sources.models import StoredModel, load_models, pick_model
 
+_SCALED_CENTRES = ", ".join(f"CASE WHEN mx_{c} = mn_{c} THEN 0.5 ELSE (c_{c} - mn_{c}) / (mx_{c} - mn_{c}) END AS s_{c}" for c in FEATURES)
+_DIST = sql.squared_sum([(f"f.scaled[{i + 1}]", f"cs.s_{c}") for i, c in enumerate(FEATURES)])
+_LABELLED = (
+    "WITH " + sql.feature_ctes(ingest.CLEAN_READINGS_SQL)
+    + f", f AS (SELECT row_id, activity, subject, {sql.features_list()}, {sql.scaled_list()} AS scaled FROM m, r)"
+    + f", cw AS ({sql.active_centroids_wide()}), cs AS (SELECT model_id, cluster_id, {_SCALED_CENTRES} FROM cw, r)"
+    + f", d AS (SELECT f.row_id, cs.model_id, cs.cluster_id, sqrt({_DIST}) AS dist FROM f, cs)"
+    + ", lab AS (SELECT row_id, model_id, cluster_id AS cluster FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1) "
+)
+
+# Reference SQL (DuckDB) of the labelling by the active stored model and its reports.
+ASSIGN_CLUSTERS_SQL = _LABELLED + "SELECT row_id, model_id, cluster FROM lab"
+CLUSTER_SIZES_SQL = _LABELLED + "SELECT cluster, count(*) AS size, round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS pct FROM lab GROUP BY cluster"
+CLUSTER_CENTROIDS_SQL = _LABELLED + " UNION ALL ".join(
+    f"SELECT cluster, '{c}' AS feature, avg(f.{c}) AS mean_value FROM lab JOIN f USING (row_id) GROUP BY cluster" for c in FEATURES
+)
+CLUSTER_TOP_LABELS_SQL = _LABELLED + (
+    ", n AS (SELECT cluster, activity, count(*) AS rows FROM lab JOIN f USING (row_id) GROUP BY cluster, activity) "
+    "SELECT cluster, CAST(rk AS INTEGER) AS rank, activity, rows FROM (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY rows DESC, activity) AS rk FROM n) WHERE rk <= 5"
+).replace(") , n AS", "), n AS")
+CLUSTER_LABEL_CROSSTAB_SQL = _LABELLED + (
+    "SELECT k.cluster, a.activity, count(x.row_id) AS rows FROM (SELECT DISTINCT cluster FROM lab) k "
+    "CROSS JOIN (SELECT DISTINCT activity FROM f) a "
+    "LEFT JOIN (SELECT lab.cluster, f.activity, f.row_id FROM lab JOIN f USING (row_id)) x ON x.cluster = k.cluster AND x.activity = a.activity "
+    "GROUP BY k.cluster, a.activity"
+)
+
 
 @dataclass
 class Labelling:

@@ -10,12 +10,46 @@ from motionlens.functions.rounding import percent
 from motionlens.operators import quality, scoring
 from motionlens.operators.quantiles import approx_quantiles, exact_quantiles
 from motionlens.plans import features, ingest
+from motionlens.plans import sqlparts as sql
 from motionlens.plans.stages import Run
 from motionlens.schema import CHANNELS, CLUSTER, FEATURES, LABEL, ROW_ID, SUBJECT
 from motionlens.sources.models import StoredModel, load_models, pick_model
 from motionlens.sources.readings import READING_KEY
 from motionlens.sources.tables import read_table
 
+_CLIPPED = ", ".join(f"least(greatest({c}, lo_{c}), hi_{c}) AS {c}" for c in CHANNELS)
+_RAW_DIST = sql.squared_sum([(f"mg.{c}", f"cw.c_{c}") for c in FEATURES])
+_FLAGGED = (
+    f"WITH clean AS ({ingest.CLEAN_READINGS_SQL}), fw AS ({sql.active_fences_wide()}), cw AS ({sql.active_centroids_wide()}), "
+    f"cl AS (SELECT row_id, activity, subject, {_CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg, cw), "
+    "s AS (SELECT row_id, min(dist) AS dmin, max(dist) AS dmax FROM d GROUP BY row_id), "
+    "n AS (SELECT row_id, cluster_id FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1), "
+    "rt AS (SELECT s.row_id, n.cluster_id AS cluster, least(dmin / (dmax + 1e-9), 1.0) AS ratio FROM s JOIN n USING (row_id)), "
+    "t AS (SELECT quantile_cont(ratio, 0.95) AS thr FROM rt), "
+    "fl AS (SELECT c.row_id, c.activity, c.subject, rt.cluster, rt.ratio AS anomaly_score, rt.ratio > t.thr AS is_anomaly "
+    "FROM clean c JOIN rt USING (row_id), t) "
+)
+
+# Reference SQL (DuckDB) of the distance-ratio flags under the active stored model, and their reports.
+FLAG_ANOMALIES_SQL = _FLAGGED + "SELECT * FROM fl"
+ANOMALY_SUMMARY_SQL = _FLAGGED + (
+    "SELECT count(*) AS rows, count(*) FILTER (WHERE is_anomaly) AS total_anomalies, "
+    "round(100.0 * count(*) FILTER (WHERE is_anomaly) / count(*), 2) AS pct FROM fl"
+)
+ANOMALY_SEVERITY_SQL = _FLAGGED + (
+    "SELECT row_id, anomaly_score, CASE WHEN anomaly_score > 0.8 THEN 'high' WHEN anomaly_score > 0.6 THEN 'medium' ELSE 'low' END AS band, "
+    "CAST(round(anomaly_score * 100.0) AS INTEGER) AS pct FROM fl WHERE is_anomaly"
+)
+FILTER_ANOMALIES_SQL = _FLAGGED + (
+    "SELECT row_id, activity, subject, cluster, anomaly_score, count(*) OVER () AS total_anomalies, count(*) OVER () AS matched "
+    "FROM fl WHERE is_anomaly"
+)
+PAGE_ANOMALIES_SQL = _FLAGGED + (
+    "SELECT * FROM (SELECT row_number() OVER (ORDER BY anomaly_score DESC, row_id) AS position, row_id, activity, subject, cluster, "
+    "anomaly_score, count(*) OVER () AS total_anomalies FROM fl WHERE is_anomaly) WHERE position <= 50"
+)
+
 
 def readings_to_score(raw: DataFrame) -> DataFrame:
     """Landed current readings, one row per reading id, channels with non-finite values as null."""
