@@ -60,10 +60,13 @@ def clean_stage(spark: SparkSession, folder: str, run: Run) -> DataFrame:
     return run.store(ingest.clean_readings(spark, folder), "raw")
 
 
-def build(spark: SparkSession, folder: str, method: str = "exact", run: Run | None = None) -> FeatureResult:
-    """Fit the preprocessing on all clean rows, check the fences, store fences, model and features."""
+def build(spark: SparkSession, folder: str, method: str = "exact", run: Run | None = None, clean: DataFrame | None = None) -> FeatureResult:
+    """Fit the preprocessing on all clean rows, check the fences, store fences, model and features.
+
+    `clean` may pass the run's already stored clean readings; otherwise they are stored first.
+    """
     run = run or Run(spark, folder, "features")
-    clean = clean_stage(spark, folder, run)
+    clean = clean_stage(spark, folder, run) if clean is None else clean
     model = feat.feature_pipeline(method).fit(clean)
     clipper, _ = feat.pipeline_parts(model)
     out = model.transform(clean).select(*FEATURE_COLUMNS)
