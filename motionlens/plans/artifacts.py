@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from motionlens.plans.stages import Run
 from motionlens.sources import artifacts
 
+# Reference SQL (DuckDB) of the values the documents must carry.
+ARTIFACT_ROUNDTRIP_SQL = (
+    "SELECT model_id, 'fences' AS artifact, channel || '/lo' AS entry, lo AS value FROM model_fences "
+    "UNION ALL SELECT model_id, 'fences', channel || '/hi', hi FROM model_fences "
+    "UNION ALL SELECT model_id, 'centroids', CAST(cluster_id AS VARCHAR) || '/' || feature, mean_value FROM model_centroids "
+    "UNION ALL SELECT model_id, 'thresholds', 'iso_threshold', iso_threshold FROM cluster_models "
+    "UNION ALL SELECT model_id, 'thresholds', 'lof_threshold', lof_threshold FROM cluster_models "
+    "UNION ALL SELECT model_id, 'thresholds', 'combined_threshold', combined_threshold FROM cluster_models"
+)
+
 
 def artifact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Fences, centroids and thresholds of every model written as one JSON document each, then

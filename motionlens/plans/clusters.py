@@ -41,6 +41,28 @@ CLUSTER_LABEL_CROSSTAB_SQL = _LABELLED + (
     "GROUP BY k.cluster, a.activity"
 )
 
+_LF = "lab JOIN f USING (row_id)"
+_MEANS = ", ".join(f"avg(f.scaled[{i + 1}]) AS m{i}" for i in range(len(FEATURES)))
+_SUMS = ", ".join(f"sum(f.scaled[{i + 1}]) AS s{i}" for i in range(len(FEATURES)))
+_NORM = " + ".join(f"f.scaled[{i + 1}] * f.scaled[{i + 1}]" for i in range(len(FEATURES)))
+_DOT = " + ".join(f"x.v{i} * (c.s{i} / c.n)" for i in range(len(FEATURES)))
+_ACTIVE = "(SELECT model_id FROM cluster_models WHERE status = 'active')"
+
+WSSSE_SQL = _LABELLED + (
+    f", mu AS (SELECT cluster, {_MEANS} FROM {_LF} GROUP BY cluster) "
+    f"SELECT {_ACTIVE} AS model_id, CAST((SELECT count(*) FROM mu) AS INTEGER) AS clusters, "
+    f"sum({sql.squared_sum([(f'f.scaled[{i + 1}]', f'mu.m{i}') for i in range(len(FEATURES))])}) AS wssse "
+    f"FROM {_LF} JOIN mu USING (cluster)"
+).replace(") , mu AS", "), mu AS")
+SILHOUETTE_SQUARED_SQL = _LABELLED + (
+    f", cst AS (SELECT cluster, count(*) AS n, {_SUMS}, sum({_NORM}) AS q FROM {_LF} GROUP BY cluster)"
+    f", x AS (SELECT row_id, cluster AS own, {', '.join(f'f.scaled[{i + 1}] AS v{i}' for i in range(len(FEATURES)))}, {_NORM} AS nrm FROM {_LF})"
+    f", pd AS (SELECT x.row_id, x.own, c.cluster, c.n, x.nrm - 2.0 * ({_DOT}) + c.q / c.n AS dc FROM x, cst c)"
+    ", sa AS (SELECT row_id, dc, n FROM pd WHERE cluster = own), sb AS (SELECT row_id, min(dc) AS bm FROM pd WHERE cluster <> own GROUP BY row_id) "
+    f"SELECT {_ACTIVE} AS model_id, CASE WHEN (SELECT count(*) FROM cst) < 2 THEN NULL ELSE avg(CASE WHEN sa.n = 1 OR greatest(sa.dc, sb.bm) = 0 "
+    "THEN 0.0 ELSE (sb.bm - sa.dc) / greatest(sa.dc, sb.bm) END) END AS silhouette FROM sa JOIN sb USING (row_id)"
+).replace(") , cst AS", "), cst AS")
+
 
 @dataclass
 class Labelling:

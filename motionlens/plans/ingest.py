@@ -40,6 +40,19 @@ SELECT * FROM (SELECT * FROM cur UNION ALL SELECT * FROM leg)
 WHERE {' AND '.join(f'{c} IS NOT NULL' for c in REQUIRED)}
 """
 
+# Reference SQL of the row count check with the default minimum.
+ROW_COUNT_CHECK_SQL = (
+    f"WITH clean AS ({CLEAN_READINGS_SQL}) SELECT count(*) AS clean_rows, {DEFAULT_MINIMUM_ROWS} AS minimum, "
+    f"count(*) > {DEFAULT_MINIMUM_ROWS} AS passed FROM clean"
+)
+
+# Reference SQL of the legacy header mapping.
+NORMALIZE_COLUMNS_SQL = (
+    "SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS original, "
+    "CASE WHEN regexp_full_match(column_name, '(al|gl|ar|gr)[xyz]') THEN substr(column_name, 1, 2) || '_' || substr(column_name, 3, 1) "
+    "ELSE column_name END AS normalized FROM information_schema.columns WHERE table_name = 'legacy_readings'"
+)
+
 # Reference SQL of the typed legacy export.
 COERCE_TYPES_SQL = f"""
 SELECT reading_id AS row_id, {_LEGACY_SQL}, {sql.whole_number('Activity')} AS activity, NULLIF(subject, '') AS subject

@@ -57,6 +57,14 @@ SELECT r.sweep_id, CAST(row_number() OVER (PARTITION BY r.sweep_id ORDER BY r.si
 FROM r LEFT JOIN b ON r.sweep_id = b.sweep_id
 """
 
+# Reference SQL of the experiment curves.
+RUN_CURVES_SQL = f"""
+WITH r AS ({_DISTINCT_RUNS_SQL})
+SELECT sweep_id, algo, list({{'k': k, 'silhouette': silhouette}} ORDER BY k, run_id) AS silhouette_curve,
+       CASE WHEN algo = 'KMeans' THEN coalesce(list({{'k': k, 'wssse': wssse}} ORDER BY k, run_id) FILTER (WHERE wssse IS NOT NULL), []) END AS wssse_curve
+FROM r GROUP BY sweep_id, algo
+"""
+
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
     return selection.distinct_runs(read_table(spark, folder, "sweep_runs"))

@@ -12,7 +12,7 @@ from motionlens.operators.quantiles import approx_quantiles, exact_quantiles
 from motionlens.plans import features, ingest
 from motionlens.plans import sqlparts as sql
 from motionlens.plans.stages import Run
-from motionlens.schema import CHANNELS, CLUSTER, FEATURES, LABEL, ROW_ID, SUBJECT
+from motionlens.schema import CHANNELS, CLUSTER, FEATURES, LABEL, MAGNITUDES, ROW_ID, SUBJECT
 from motionlens.sources.models import StoredModel, load_models, pick_model
 from motionlens.sources.readings import READING_KEY
 from motionlens.sources.tables import read_table
@@ -31,6 +31,43 @@ _FLAGGED = (
     "FROM clean c JOIN rt USING (row_id), t) "
 )
 
+_MAG_MAP = "MAP {" + ", ".join(f"'{m}': round({m}, 6)" for m in MAGNITUDES) + "}"
+_ACTIVE_MODEL = "(SELECT model_id FROM cluster_models WHERE status = 'active')"
+_FINITE_ALL = " AND ".join(f"isfinite({c})" for c in CHANNELS)
+
+# Reference SQL (DuckDB) of scoring the landed readings against the active stored model.
+SCORE_READINGS_SQL = (
+    f"WITH sc AS (SELECT DISTINCT reading_id AS row_id, {sql.channel_list()} FROM sensor_readings WHERE {_FINITE_ALL}), "
+    f"fw AS ({sql.active_fences_wide()}), cw AS ({sql.active_centroids_wide()}), "
+    f"cl AS (SELECT row_id, {_CLIPPED} FROM sc, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg, cw), "
+    "s AS (SELECT row_id, min(dist) AS dmin, max(dist) AS dmax, "
+    "map_from_entries(list({'k': CAST(cluster_id AS VARCHAR), 'v': round(dist, 6)} ORDER BY cluster_id)) AS distances FROM d GROUP BY row_id), "
+    "n AS (SELECT row_id, cluster_id FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1) "
+    f"SELECT s.row_id, {_ACTIVE_MODEL} AS model_id, n.cluster_id AS cluster, round(least(dmin / (dmax + 1e-9), 1.0), 4) AS anomaly_score, "
+    f"least(dmin / (dmax + 1e-9), 1.0) > (SELECT combined_threshold FROM cluster_models WHERE status = 'active') AS is_anomaly, "
+    f"s.distances, {_MAG_MAP} AS magnitudes FROM s JOIN n USING (row_id) JOIN mg USING (row_id)"
+)
+
+# Reference SQL of the stored models compared on the clean readings.
+_ALL_FENCES = "SELECT model_id, " + ", ".join(
+    f"max(lo) FILTER (WHERE channel = '{c}') AS lo_{c}, max(hi) FILTER (WHERE channel = '{c}') AS hi_{c}" for c in CHANNELS
+) + " FROM model_fences GROUP BY model_id"
+_ALL_CENTRES = "SELECT model_id, cluster_id, " + ", ".join(
+    f"max(mean_value) FILTER (WHERE feature = '{c}') AS c_{c}" for c in FEATURES
+) + " FROM model_centroids GROUP BY model_id, cluster_id"
+COMPARE_MODELS_SQL = (
+    f"WITH clean AS ({ingest.CLEAN_READINGS_SQL}), fw AS ({_ALL_FENCES}), cw AS ({_ALL_CENTRES}), "
+    f"cl AS (SELECT fw.model_id, clean.row_id, {_CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.model_id, mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg JOIN cw USING (model_id)), "
+    "n AS (SELECT model_id, row_id, cluster_id, dist AS dmin FROM (SELECT *, row_number() OVER (PARTITION BY model_id, row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1), "
+    "x AS (SELECT model_id, row_id, max(dist) AS dmax FROM d GROUP BY model_id, row_id), "
+    "agg AS (SELECT n.model_id, count(*) AS rows, avg(dmin) AS mean_min_distance, "
+    "count(*) FILTER (WHERE least(dmin / (dmax + 1e-9), 1.0) > m.combined_threshold) AS flagged, CAST(count(DISTINCT cluster_id) AS INTEGER) AS clusters_used "
+    "FROM n JOIN x USING (model_id, row_id) JOIN cluster_models m USING (model_id) GROUP BY n.model_id) "
+    "SELECT m.model_id, m.algo, m.k, m.status, agg.rows, agg.mean_min_distance, agg.flagged, agg.clusters_used FROM agg JOIN cluster_models m USING (model_id)"
+)
+
 # Reference SQL (DuckDB) of the distance-ratio flags under the active stored model, and their reports.
 FLAG_ANOMALIES_SQL = _FLAGGED + "SELECT * FROM fl"
 ANOMALY_SUMMARY_SQL = _FLAGGED + (
@@ -45,6 +82,12 @@ FILTER_ANOMALIES_SQL = _FLAGGED + (
     "SELECT row_id, activity, subject, cluster, anomaly_score, count(*) OVER () AS total_anomalies, count(*) OVER () AS matched "
     "FROM fl WHERE is_anomaly"
 )
+TOP_ANOMALIES_SQL = (
+    "WITH " + sql.feature_ctes(ingest.CLEAN_READINGS_SQL) + ", " + _FLAGGED.split("WITH clean AS (" + ingest.CLEAN_READINGS_SQL + "), ", 1)[1]
+    + f"SELECT CAST(row_number() OVER (ORDER BY anomaly_score DESC, row_id) AS INTEGER) AS rank, row_id, fl.activity, fl.subject, cluster, anomaly_score, "
+    + ", ".join(f"m.{c}" for c in FEATURES)
+    + " FROM fl JOIN m USING (row_id) WHERE is_anomaly ORDER BY anomaly_score DESC, row_id LIMIT 500"
+)
 PAGE_ANOMALIES_SQL = _FLAGGED + (
     "SELECT * FROM (SELECT row_number() OVER (ORDER BY anomaly_score DESC, row_id) AS position, row_id, activity, subject, cluster, "
     "anomaly_score, count(*) OVER () AS total_anomalies FROM fl WHERE is_anomaly) WHERE position <= 50"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_matches, duck, folder
 
-from motionlens.plans import clusters, features, profile, scoring
+from motionlens.plans import artifacts, clusters, features, ingest, profile, runs, scoring
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -71,3 +71,22 @@ def test_pages_tile_the_result(spark):
         seen += [r["position"] for r in rows]
         page += 1
     assert seen == list(range(1, matched + 1))
+
+
+def test_metrics_and_scoring_match_sql(spark):
+    f = folder("sf0.01")
+    con = duck(f)
+    assert_matches(clusters.wssse(spark, f), con, clusters.WSSSE_SQL, rel=1e-9)
+    assert_matches(clusters.silhouette_squared(spark, f), con, clusters.SILHOUETTE_SQUARED_SQL, rel=1e-9)
+    assert_matches(scoring.score_readings(spark, f), con, scoring.SCORE_READINGS_SQL)
+    assert_matches(scoring.compare_models(spark, f), con, scoring.COMPARE_MODELS_SQL, rel=1e-9)
+    assert_matches(scoring.top_anomalies(spark, f), con, scoring.TOP_ANOMALIES_SQL)
+
+
+def test_small_views_match_sql(spark):
+    f = folder("odd")
+    con = duck(f)
+    assert_matches(artifacts.artifact_roundtrip(spark, f), con, artifacts.ARTIFACT_ROUNDTRIP_SQL, rel=0.0)
+    assert_matches(runs.run_curves(spark, f), con, runs.RUN_CURVES_SQL)
+    assert_matches(ingest.row_count_check(spark, f), con, ingest.ROW_COUNT_CHECK_SQL)
+    assert_matches(ingest.normalize_columns(spark, f), con, ingest.NORMALIZE_COLUMNS_SQL, ordered=True)
