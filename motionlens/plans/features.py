@@ -140,8 +140,10 @@ def activity_intensity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """The preprocessing saved by the feature job, loaded back from storage and applied again."""
+    """The preprocessing saved by the feature job, loaded back from storage in a separate session
+    (its own configuration and views, nothing of the fitting session) and applied again."""
     result = build(spark, folder)
+    fresh = spark.newSession()
     loaded = PipelineModel.load(result.run.path("preprocessing"))
-    clean = result.run.spark.read.parquet(result.run.path("raw"))
+    clean = fresh.read.parquet(result.run.path("raw"))
     return loaded.transform(clean).select(*FEATURE_COLUMNS)
