@@ -77,11 +77,12 @@ def prefer_current(current: DataFrame, legacy: DataFrame | None) -> DataFrame:
     Precedence is decided before completeness: an incomplete current reading is not replaced by
     its legacy copy.
     """
-    current = one_per_reading(current)
+    deduped = one_per_reading(current)
     if legacy is None:
-        return current
+        return deduped
+    # The anti-join needs only the ids, so its side of the plan scans the id column alone.
     legacy_only = legacy.join(current.select(ROW_ID), ROW_ID, "left_anti")
-    return current.unionByName(legacy_only)
+    return deduped.unionByName(legacy_only)
 
 
 def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
