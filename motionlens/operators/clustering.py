@@ -218,7 +218,7 @@ def sweep(
     algos: Sequence[str] = ALGORITHMS,
     ks: Sequence[int] = range(2, 16),
     seed: int = 42,
-    parallel_fits: int = 4,
+    parallel_fits: int = 8,
 ) -> list[SweepRun]:
     """Fit every algorithm for every k on the fit sample, score each run's plain-Euclidean
     silhouette on the evaluation sample and its cost on the fit sample. Fits are independent
