@@ -85,3 +85,15 @@ def test_stage_roundtrip_replaces_schema(spark):
     clean = ingest.clean_readings(spark, f)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in clean.schema]
     assert back.count() == clean.count()
+
+
+def test_csv_source_keeps_text_as_written(spark, tmp_path):
+    from motionlens.sources.csv import read_csv, write_csv
+
+    # Made-up export rows: padded values, an empty value, a null and a note spanning lines.
+    rows = [("1", " 4.5 ", "", "a, b\nc"), ("2", "x", None, "plain")]
+    df = spark.createDataFrame(rows, "reading_id string, alx string, Activity string, export_note string")
+    write_csv(df, str(tmp_path / "out"))
+    back = {r["reading_id"]: r for r in read_csv(spark, str(tmp_path / "out")).collect()}
+    assert back["1"]["alx"] == " 4.5 " and back["1"]["export_note"] == "a, b\nc"
+    assert back["2"]["Activity"] is None and back["1"]["Activity"] in ("", None)
