@@ -16,7 +16,7 @@ from motionlens.plans import sqlparts as sql
 from motionlens.schema import CHANNELS, CURRENT_TABLE, LEGACY_TABLE, REQUIRED
 from motionlens.sources.readings import normalize_column_name, type_current, type_legacy
 
-# The reference dataset's expected minimum of clean rows.
+# Clean rows a full load of the readings (about 1.2 million) is expected to exceed.
 DEFAULT_MINIMUM_ROWS = 1_000_000
 
 _CHANNEL_SQL = ", ".join(f"{sql.finite(c)} AS {c}" for c in CHANNELS)
@@ -110,8 +110,8 @@ def ingest(spark: SparkSession, folder: str, minimum_rows: int = DEFAULT_MINIMUM
 def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean readings, stored as the raw stage table and scanned back.
 
-    The landed test tables are far smaller than the reference dataset, so this entry point asks
-    only for a non-empty result; `ingest` takes the minimum as a parameter.
+    Partial loads are often far smaller than a full one, so this entry point asks only for a
+    non-empty result; `ingest` takes the minimum as a parameter (default one million).
     """
     return ingest(spark, folder, minimum_rows=0)
 

@@ -1,4 +1,4 @@
-"""Contract laws of the approximate, normalized and exported results."""
+"""Laws of the approximate, normalized and exported results."""
 
 from __future__ import annotations
 
