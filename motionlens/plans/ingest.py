@@ -53,6 +53,18 @@ NORMALIZE_COLUMNS_SQL = (
     "ELSE column_name END AS normalized FROM information_schema.columns WHERE table_name = 'legacy_readings'"
 )
 
+# Reference SQL of the schema report of both sources.
+_REQUIRED_VALUES = ", ".join(f"('{c}')" for c in REQUIRED)
+VALIDATE_SCHEMA_SQL = (
+    f"WITH req(name) AS (VALUES {_REQUIRED_VALUES}), t(table_name) AS (VALUES ('sensor_readings'), ('legacy_readings')), "
+    "cols AS (SELECT table_name, column_name, lower(CASE WHEN regexp_full_match(column_name, '(al|gl|ar|gr)[xyz]') "
+    "THEN substr(column_name, 1, 2) || '_' || substr(column_name, 3, 1) ELSE column_name END) AS norm "
+    "FROM information_schema.columns WHERE table_name IN ('sensor_readings', 'legacy_readings')) "
+    "SELECT t.table_name, req.name AS column_name, CASE WHEN EXISTS (SELECT 1 FROM cols c WHERE c.table_name = t.table_name "
+    "AND c.norm = lower(req.name)) THEN 'present' ELSE 'missing' END AS status FROM t, req "
+    "UNION ALL SELECT table_name, column_name, 'extra' FROM cols WHERE norm NOT IN (SELECT lower(name) FROM req)"
+)
+
 # Reference SQL of the typed legacy export.
 COERCE_TYPES_SQL = f"""
 SELECT reading_id AS row_id, {_LEGACY_SQL}, {sql.whole_number('Activity')} AS activity, NULLIF(subject, '') AS subject

@@ -70,6 +70,11 @@ def test_schema_report_and_required_columns(spark):
         quality.require_columns({"legacy_readings": broken})
 
 
+def test_schema_report_matches_sql(spark):
+    f = folder("odd")
+    assert_matches(ingest.validate_schema(spark, f), duck(f), ingest.VALIDATE_SCHEMA_SQL)
+
+
 def test_row_count_check_is_strict(spark):
     f = folder("sf0.001")
     n = ingest.clean_readings(spark, f).count()
