@@ -71,3 +71,17 @@ def test_curves_are_ordered(spark):
             assert all(p["wssse"] is not None for p in c["wssse_curve"])
         else:
             assert c["wssse_curve"] is None
+
+
+def test_elbow_ties_and_gaps(spark):
+    # Equal second differences at k=3 and k=9 (k jumps from 4 to 9): the earlier position wins.
+    rows = [
+        (11, 2, "KMeans", 2, 0.1, 10.0, "euclidean"),
+        (12, 2, "KMeans", 3, 0.1, 6.0, "euclidean"),
+        (13, 2, "KMeans", 4, 0.1, 4.0, "euclidean"),
+        (14, 2, "KMeans", 9, 0.1, 3.0, "euclidean"),
+        (15, 2, "KMeans", 12, 0.1, 4.0, "euclidean"),
+        (16, 2, "kmeans", 13, 0.1, 0.0, "euclidean"),
+    ]
+    got = selection.elbow(spark.createDataFrame(rows, SCHEMA)).first()
+    assert (got["k"], got["second_difference"]) == (3, 2.0)
