@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from motionlens.functions.parsing import finite
 from motionlens.functions.rounding import percent
-from motionlens.operators import quality, scoring
+from motionlens.operators import anomaly, quality, scoring
 from motionlens.operators.quantiles import approx_quantiles, exact_quantiles
 from motionlens.plans import features, ingest
 from motionlens.plans import sqlparts as sql
@@ -243,8 +243,8 @@ def anomaly_severity(spark: SparkSession, folder: str, model_id: int | None = No
     return anomalies.select(
         ROW_ID,
         "anomaly_score",
-        F.when(s > 0.8, "high").when(s > 0.6, "medium").otherwise("low").alias("band"),
-        F.round(s * F.lit(100.0), 0).cast("int").alias("pct"),
+        anomaly.severity_band(s).alias("band"),
+        anomaly.score_percent(s).alias("pct"),
     )
 
 

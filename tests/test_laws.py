@@ -99,3 +99,9 @@ def test_cluster_profile_document_is_keyed_by_cluster(spark):
     doc = json.loads(spark.read.text(path, wholetext=True).first()[0])
     assert set(doc) == {str(r["cluster_id"]) for r in profiles.collect()}
     assert all(len(v["feature_means"]) == 16 for v in doc.values())
+
+
+def test_severity_band_edges(spark):
+    df = spark.createDataFrame([(0.95,), (0.8,), (0.8000001,), (0.6,), (0.61,), (0.125,), (0.005,)], "s double")
+    got = [(r["b"], r["p"]) for r in df.select(anomaly.severity_band(F.col("s")).alias("b"), anomaly.score_percent(F.col("s")).alias("p")).collect()]
+    assert got == [("high", 95), ("medium", 80), ("high", 80), ("low", 60), ("medium", 61), ("low", 13), ("low", 1)]
