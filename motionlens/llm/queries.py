@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm import grammar, packing
+from motionlens.llm import contamination, grammar, packing, simhash
 from motionlens.sources.tables import new_run_dir, read_table
 
 
@@ -21,3 +21,18 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'token-archive')}/shards"
     grammar.write_archive(read_table(spark, folder, "documents"), path)
     return grammar.read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and the smallest doc_id among its near copies."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its words that stand in benchmark items, and the judgement on it."""
+    found = contamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
+    )
