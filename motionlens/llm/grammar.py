@@ -121,15 +121,15 @@ def write_archive(docs: DataFrame, path: str, vocabulary: str | None = None, end
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        word = encoder(file).encode
+        encode_texts = encoder(file).encode
         part, shard, first = TaskContext.get().partitionId(), 0, 0
         ids: list = []
         raw: list[bytes] = []
         held = 0
         for block in blocks(batches):
-            for doc_id, text in zip(block.ids.to_pylist(), block.texts.to_pylist()):
+            for doc_id, tokens in zip(block.ids.to_pylist(), encode_texts(block.texts.to_pylist())):
                 ids.append(doc_id)
-                raw.append(word(text) + close)
+                raw.append(tokens + close)
                 held += len(raw[-1]) // 4
                 if held >= SHARD_TOKENS:
                     yield _stored(part, shard, first, ids, raw)

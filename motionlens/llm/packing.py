@@ -46,8 +46,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, longest: int = MAX_LENG
         encode = encoder(path).encode
         for block in blocks:
             rows: list[tuple] = []
-            for doc_id, text in zip(block.ids.to_pylist(), block.texts.to_pylist()):
-                ids = encode(text) + close
+            for doc_id, ids in zip(block.ids.to_pylist(), encode(block.texts.to_pylist())):
+                ids += close
                 n, start = len(ids) // 4, 0
                 for length in piece_lengths(n, longest):
                     rows.append((doc_id, start, length, n, ids[4 * start : 4 * (start + length)]))

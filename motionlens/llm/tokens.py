@@ -7,6 +7,8 @@ order. Natural text repeats its words; each distinct word is encoded once per wo
 from __future__ import annotations
 
 import os
+import struct
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -14,6 +16,7 @@ import numpy as np
 END_ID = 2
 REMEMBERED_WORDS = 1_000_000
 MARK = "\x00"  # stands between new words that are encoded together
+BEYOND = "\u0130"  # letters before it are Latin ones with one small letter each
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -23,62 +26,58 @@ def vocabulary_path(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes text with a word-level BPE vocabulary into little-endian unsigned 32-bit ids."""
+    """Encodes texts with a word-level BPE vocabulary into little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the parallelism
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        mark = self._ids(MARK)
-        self.mark = mark[0] if len(mark) == 1 else None
+        self.known: dict[str, bytes] = {}
+        [self.mark] = self._ids(MARK)
+        spelt = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # How the model spells each plain letter; capitals as small letters.
+        self.spelling = {i: "".join(p for p, _ in spelt(chr(i).lower())) for i in range(ord(BEYOND)) if chr(i).isalpha()}
+        self.closing = {c: self._ids(c).tobytes() for c in ",."} | {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text; null and empty text have none."""
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words not seen before. A word's plain form (lower case, without a closing comma or
-        full stop) is encoded once for all its variants, which have the same ids in these vocabularies."""
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            known[""] = b""
-        new = {w: _plain(w) for w in dict.fromkeys(words) if w not in known}
-        needed = [p for p in dict.fromkeys(x for parts in new.values() for x in parts) if p not in known]
-        together = [p for p in needed if MARK not in p] if self.mark is not None else []
-        if together:
-            ids = self._ids(f" {MARK} ".join(together))
-            at = np.flatnonzero(ids == self.mark) * 4
-            raw = ids.tobytes()
-            stops = [*at.tolist(), len(raw)]
-            if len(stops) == len(together):
-                start = 0
-                for p, stop in zip(together, stops):
-                    known[p] = raw[start:stop]
-                    start = stop + 4
-        for p in needed:
-            if p not in known:
-                known[p] = self._ids(p).tobytes()
-        for w, parts in new.items():
-            known[w] = known[parts[0]] + known[parts[1]]
-
-
-def _plain(word: str) -> tuple[str, str]:
-    """(word in plain form, closing mark), or the word itself where that might change its ids."""
-    stem, last = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
-    if stem.isalpha() and max(stem) < "ɐ":
-        return stem.lower(), last
-    return word, ""
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of whole texts; null and empty texts have none."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new = list(set().union(*split) - self.known.keys())
+        if new:
+            self._learn(new)
+        look = self.known.__getitem__
+        return [b"".join(map(look, words)) for words in split]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode new words. Words of plain letters, with or without a closing comma or full stop, go straight
+        to the vocabulary's merges, once for all spellings in capitals; the whole tokenizer takes the others,
+        all in one go, with a mark between them that no other word's ids hold."""
+        known, stems, others, alone = self.known, {}, [], []
+        merge = self.tokenizer.model.tokenize
+        for w in new:
+            last = w[-1:] if w.endswith((",", ".")) else ""
+            stem = w[:-1] if last else w
+            if stem.isalpha() and (stem.isascii() or max(stem) < BEYOND):
+                spelt = stem.translate(self.spelling)
+                ids = stems.get(spelt)
+                if ids is None:
+                    found = [t.id for t in merge(spelt)]
+                    ids = stems[spelt] = struct.pack(f"<{len(found)}I", *found)
+                known[w] = ids + self.closing[last]
+            else:
+                (alone if MARK in w else others).append(w)
+        ids = self._ids(f" {MARK} ".join(others))
+        raw = ids.tobytes()
+        stops = (np.flatnonzero(ids == self.mark) * 4).tolist()
+        known.update((w, raw[a:b]) for w, a, b in zip(others, [0, *(s + 4 for s in stops)], [*stops, len(raw)]))
+        known.update((w, self._ids(w).tobytes()) for w in alone)
 
 
 @lru_cache(maxsize=2)
