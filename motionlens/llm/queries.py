@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm import contamination, grammar, packing, simhash
+from motionlens.llm import contamination, grammar, language, licences, neighbours, packing, quality, secrets, simhash, toxicity
+from motionlens.llm.samples import id_remainder
 from motionlens.sources.tables import new_run_dir, read_table
 
 
@@ -36,3 +37,65 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every 20th vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices per document: the exact phrases' places and labels, and all labels with near spellings."""
+    found = licences.find_notices(read_table(spark, folder, "documents"))
+    found = found.withColumn("base", F.filter("notices", licences.is_base))
+    labels = lambda c: F.array_join(F.array_sort(F.array_distinct(F.transform(c, lambda n: n["label"]))), ",")
+    starts = F.transform("base", lambda n: n["word"])
+    likeness = F.array_max(F.transform("notices", lambda n: 1 - n["edits"] / n["length"]))
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("base").alias("base_labels"), labels("notices").alias("labels"), F.coalesce(likeness, F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets per document: counts and a digest of the known forms, and all spans."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    names = F.array(*map(F.lit, secrets.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        place = secrets.KINDS.index(kind)
+        return F.size(F.filter("spans", lambda s: s["kind"] == place)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def _judged(found: DataFrame, parts: int, held_out: int) -> DataFrame:
+    """Scores with the document's side of the split and the decision at 0.3."""
+    return found.select("doc_id", (id_remainder(parts) == held_out).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from labelled ones outside the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(id_remainder(5) != 0).select("doc_id", F.col("quality").alias("label"))
+    return _judged(quality.score_quality(read_table(spark, folder, "documents"), labels), 5, 0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from labelled ones outside the held-out quarter."""
+    labels = read_table(spark, folder, "labels").where(id_remainder(4) != 2).select("doc_id", F.col("toxic").alias("label"))
+    return _judged(toxicity.score_toxicity(read_table(spark, folder, "documents"), labels), 4, 2)
+
+
+def known_languages(docs: DataFrame) -> DataFrame:
+    """(doc_id, label) of the documents to learn languages from."""
+    return docs.where(id_remainder(5) != 0).select("doc_id", F.col("lang").alias("label"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from documents outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    found = language.identify(docs, known_languages(docs))
+    return found.select("doc_id", (id_remainder(5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score")

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 21
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
@@ -51,24 +52,43 @@ class Block:
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     """Cut Arrow batches of (id, text) into blocks of bounded text size; empty batches are skipped."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        ids, texts = batch.column(0), batch.column(1)
-        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
-        start = 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
-            yield Block(ids.slice(start, stop - start), texts.slice(start, stop - start))
-            start = stop
+        for start, stop in cuts(batch.column(1)):
+            yield Block(batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start))
+
+
+def cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about BLOCK_BYTES together."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, side="right")))
+        yield start, stop
+        start = stop
 
 
 def map_texts(docs: DataFrame, fn: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Run `fn` over blocks of every document. Other columns of `docs` are neither read nor kept."""
-    pairs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    pairs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return pairs.mapInArrow(lambda batches: fn(blocks(batches)), schema)
 
 
+def map_rows(docs: DataFrame, fn: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Like `map_texts` for an `fn` that returns one row per document, with the whole document row beside its
+    result, as the struct column `row`, so that no name can clash and no join is needed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, texts, rows = batch.columns
+            for start, stop in cuts(texts):
+                n = stop - start
+                for out in fn(iter([Block(ids.slice(start, n), texts.slice(start, n))])):
+                    yield pa.RecordBatch.from_arrays([rows.slice(start, n), *out.columns], ["row", *out.schema.names])
+
+    whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return whole.mapInArrow(run, StructType([whole.schema["row"], *StructType.fromDDL(schema)]))
+
+
 @lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of MULTIPLIER and of its inverse, modulo 2^64."""
