@@ -38,14 +38,13 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     frequent than the pairs it overlaps. No rule crosses a document end.
     """
     seq = ids.astype(np.uint32)
-    last = np.zeros(len(seq), bool)
-    last[ends - 1] = True
     rules: list[np.ndarray] = []
     made = 0
     while len(seq) > 1:
-        key = (seq[:-1].astype(np.uint64) << np.uint64(32)) | seq[1:]
-        slot = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)).astype(np.int32)
-        slot[last[:-1]] = 0
+        # Pairs are counted by slots of a hash table, which differ from round to round.
+        left, right = np.uint32(0x9E3779B1 + 2 * made), np.uint32(0x85EBCA77)
+        slot = (((seq[:-1] * left + seq[1:]) * right) >> np.uint32(32 - SLOTS)).astype(np.int64)
+        slot[ends[:-1] - 1] = 0  # no pair reaches over a document's end
         n = np.bincount(slot, minlength=1 << SLOTS).astype(np.int32)
         n[0] = 0
         uses = n[slot]
@@ -53,22 +52,26 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         best[:-1] &= uses[:-1] > uses[1:]
         best[1:] &= uses[1:] >= uses[:-1]
         at = np.flatnonzero(best)
-        pairs, which, found = np.unique(key[at], return_inverse=True, return_counts=True)
-        good = found >= MIN_USES
-        at, which = at[good[which]], which[good[which]]
+        # One pair per slot gets a rule now; others that fell into its slot wait for a later round.
+        key, slot = (seq[at].astype(np.uint64) << np.uint64(32)) | seq[at + 1], slot[at]
+        pair = np.zeros(1 << SLOTS, np.uint64)
+        pair[slot] = key
+        own = pair[slot] == key
+        at, slot = at[own], slot[own]
+        good = np.bincount(slot, minlength=1 << SLOTS) >= MIN_USES
+        at, slot = at[good[slot]], slot[good[slot]]
         if len(at) < MIN_GAIN * len(seq):
             break
         number = np.cumsum(good) - 1 + BASE + made
-        seq[at] = number[which]
-        last[at] = last[at + 1]
+        seq[at] = number[slot]
         keep = np.ones(len(seq), bool)
         keep[at + 1] = False
-        seq, last = seq[keep], last[keep]
-        rules.append(pairs[good])
+        seq, ends = seq[keep], ends - np.searchsorted(at + 1, ends)
+        rules.append(pair[good])
         made += int(good.sum())
     flat = np.concatenate(rules) if rules else np.zeros(0, np.uint64)
     both = np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], axis=1).astype("<u4")
-    return seq, both, np.flatnonzero(last) + 1
+    return seq, both, ends
 
 
 def rule_lengths(rules: np.ndarray) -> np.ndarray:
@@ -162,7 +165,8 @@ def _stored(part: int, shard: int, first: int, ids: list, raw: list[bytes]) -> p
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: doc_id, start (tokens of all documents before it), n_tokens, ids.
 
-    Shards are decoded independently. Only the token totals of the files, one row each, are put in order.
+    Shards are decoded independently. Only the token totals of the files, one short row each, are put in order and sent to
+    every task.
     """
     shards = spark.read.parquet(path)
 
@@ -182,4 +186,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     files = shards.groupBy("part").agg(F.max(F.col("first_token") + F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, x: a + x)).alias("tokens"))
     before = files.select("part", F.coalesce(F.expr("sum(tokens) over (order by part rows between unbounded preceding and 1 preceding)"), F.lit(0)).alias("before"))
     documents = shards.mapInArrow(decode, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return documents.join(before, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return documents.join(F.broadcast(before), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")

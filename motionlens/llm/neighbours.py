@@ -8,6 +8,8 @@ for the wanted recall, and ranks what lies there by exact inner products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +22,8 @@ PART_ROWS = 1_024  # wanted vectors per part, while the sample can tell so many
 MAX_PARTS = 128
 HIDDEN = 128
 RECALL = 0.94  # wanted on held-out vectors of the sample
-BLOCK_ROWS = 8_192  # vectors, and queries, that one task call compares
+CELL_ROWS = 32_768  # vectors that one task call holds: several parts, or a piece of a large one
+CELL_VISITS = 65_536  # visits of queries to these parts that it answers
 
 
 def sample_graph(x: np.ndarray, k: int) -> np.ndarray:
@@ -153,31 +156,36 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     router, visits = learn(sample.flatten().to_numpy().reshape(len(sample), -1), parts, k)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 
-    def route(batches):
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            part = shared.value.ranked(_matrix(b["v"]), 1)[:, 0] if shared.value else np.zeros(b.num_rows)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(part.astype(np.int32))], [*b.schema.names, "part"])
+
+    filed = scratch.store(distinct.mapInArrow(file, "key long, key2 long, v array<float>, ids array<long>, part int"))
+    sizes = {r["part"]: r["count"] for r in filed.groupBy("part").count().collect()}  # at most MAX_PARTS rows
+    held = np.asarray([sizes.get(p, 0) for p in range(parts)])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = _matrix(b["v"])
-            ranked = shared.value.ranked(x, visits) if shared.value else np.zeros((len(x), 1), np.int64)
-            parts = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * ranked.shape[1]), pa.array(ranked.ravel().astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*b.columns, parts], [*b.schema.names, "parts"])
-
-    filed = scratch.store(distinct.mapInArrow(route, "key long, key2 long, v array<float>, ids array<long>, parts array<int>"))
-    visiting = filed.join(asked.select("key", "key2").distinct(), ["key", "key2"], "left_semi")
-    sizes = filed.groupBy(F.get("parts", F.lit(0)).alias("part")).count()
-    loads = visiting.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count("*").alias("load"))
-    blocks = lambda c: F.ceil(F.col(c) / BLOCK_ROWS).cast("int")
-    grid = F.broadcast(sizes.join(loads, "part").select("part", blocks("count").alias("rows"), blocks("load").alias("columns")))  # at most MAX_PARTS rows
-    others = lambda c: F.explode(F.sequence(F.lit(0), F.col(c) - 1))
-    held = filed.withColumn("part", F.get("parts", F.lit(0))).join(grid, "part").withColumn("row", F.pmod("key", "rows")).withColumn("column", others("columns"))
-    came = visiting.withColumn("part", F.explode("parts")).join(grid, "part").withColumn("column", F.pmod("key", "columns")).withColumn("row", others("rows"))
-
-    def rank(here: pa.Table, there: pa.Table) -> pa.Table:
-        return _best(here, there, k + 1)
-
-    cell = ["part", "row", "column"]
-    kind = [F.col(c).cast("int").alias(c) for c in cell]
-    query = [F.col(c).alias(c) for c in ("key", "key2", "v")]  # names of its own: both sides stem from one table
-    pairs = came.select(*kind, *query).groupBy(*cell).cogroup(held.select(*kind, "v", "ids").groupBy(*cell))
-    found = pairs.applyInArrow(rank, "key long, key2 long, score double, ids array<long>")
+            ranked = shared.value.ranked(_matrix(b["v"]), parts) if shared.value else np.zeros((b.num_rows, 1), np.int64)
+            # As many parts as usually needed, or more until they hold k others, whatever their sizes.
+            enough = (np.cumsum(held[ranked], axis=1) <= k).sum(axis=1) + 1
+            n = np.minimum(np.maximum(enough, visits), ranked.shape[1])
+            row, at = np.repeat(np.arange(b.num_rows), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            columns = [b[c].take(pa.array(row)) for c in ("key", "key2", "v")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(ranked[row, at].astype(np.int32))], ["key", "key2", "v", "part"])
+
+    visiting = filed.join(asked.select("key", "key2").distinct(), ["key", "key2"], "left_semi").select("key", "key2", "v")
+    visiting = scratch.store(visiting.mapInArrow(route, "key long, key2 long, v array<float>, part int"))
+    busy = [(r["part"], sizes[r["part"]], r["count"]) for r in visiting.groupBy("part").count().collect() if r["part"] in sizes]
+    layout = F.broadcast(vectors.sparkSession.createDataFrame(cells(busy), "part int, piece int, pieces int, cell int, columns int"))
+
+    there = filed.join(layout, "part").where(F.pmod("key", "pieces") == F.col("piece"))
+    there = there.withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+    came = visiting.join(layout, "part").withColumn("column", F.pmod("key", "columns").cast("int"))
+    place = [F.col(c).alias(c) for c in ("cell", "column", "part", "key", "key2", "v")]
+    pairs = came.select(*place).groupBy("cell", "column").cogroup(there.select("cell", "column", "part", "v", "ids").groupBy("cell", "column"))
+    found = pairs.applyInArrow(lambda here, there: _best(here, there, k + 1), "key long, key2 long, score double, ids array<long>")
 
     best = Window.partitionBy("key", "key2").orderBy(F.desc("score"), "vec_id")
     found = found.select("key", "key2", "score", F.explode("ids").alias("vec_id")).withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
@@ -189,29 +197,63 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     )
 
 
-def _matrix(vectors) -> np.ndarray:
+def cells(parts: list) -> list[tuple[int, int, int, int, int]]:
+    """Where each part, given as (part, vectors, visits), is compared: (part, piece, pieces, cell, columns). Small parts
+    share a cell, so a query's results from them are merged there; large ones are cut into pieces; the queries of a
+    busy cell are dealt over several columns."""
+    out, cell, rows, members = [], 0, 0, []
+
+    def close() -> None:
+        columns = -(-sum(v for _, v in members) // CELL_VISITS)
+        out.extend((p, 0, 1, cell, columns) for p, _ in members)
+
+    for part, count, visits in sorted(tuple(p) for p in parts):
+        if count > CELL_ROWS:
+            continue
+        if rows + count > CELL_ROWS:
+            close()
+            cell, rows, members = cell + 1, 0, []
+        rows += count
+        members.append((part, visits))
+    close()
+    for part, count, visits in parts:
+        pieces = -(-count // CELL_ROWS)
+        for piece in range(pieces if pieces > 1 else 0):
+            cell += 1
+            out.append((part, piece, pieces, cell, -(-visits // CELL_VISITS)))
+    return out
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
 
 
 def _best(here: pa.Table, there: pa.Table, n: int) -> pa.Table:
-    """Each query's n best distinct vectors in one cell of the grid; equal scores go to the smaller first id."""
+    """Each query's n best distinct vectors among the visited parts of one cell; equal scores go to the smaller
+    first id."""
     names = ["key", "key2", "score", "ids"]
     if not here.num_rows or not there.num_rows:
         return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()))], names)
     q, x, ids = _matrix(here["v"]), _matrix(there["v"]), there["ids"].combine_chunks()
     first = ids.flatten().to_numpy()[np.asarray(ids.offsets)[:-1] - ids.offsets[0].as_py()]
+    wanted, part = here["part"].to_numpy(), there["part"].to_numpy()
+    keys = np.stack([here["key"].to_numpy(), here["key2"].to_numpy()], axis=1)
+    _, row, query = np.unique(keys, axis=0, return_index=True, return_inverse=True)
     asks, found, scores = [], [], []
-    for i in range(0, len(q), 512):
-        rough = q[i : i + 512] @ x.T
-        least = np.partition(rough, -min(n, len(x)), axis=1)[:, -min(n, len(x))]
-        a, c = np.nonzero(rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
-        exact = (q[i + a] * x[c]).sum(axis=1)  # in one fixed order of addition, whatever the cell
-        order = np.lexsort((first[c], -exact, a))
-        a, c, exact = a[order], c[order], exact[order]
-        kept = np.arange(len(a)) - np.searchsorted(a, a) < n
-        asks.append(i + a[kept])
-        found.append(c[kept])
-        scores.append(exact[kept])
-    ask = pa.array(np.concatenate(asks))
-    return pa.table([here["key"].take(ask), here["key2"].take(ask), pa.array(np.concatenate(scores)), ids.take(pa.array(np.concatenate(found)))], names)
+    for p in np.unique(part):
+        members, visitors = np.flatnonzero(part == p), np.flatnonzero(wanted == p)
+        for i in range(0, len(visitors), 512):
+            some = visitors[i : i + 512]
+            rough = q[some] @ x[members].T
+            least = np.partition(rough, -min(n, len(members)), axis=1)[:, -min(n, len(members))]
+            a, c = np.nonzero(rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None])
+            asks.append(query[some[a]])
+            found.append(members[c])
+            scores.append((q[some[a]] * x[members[c]]).sum(axis=1))  # in one fixed order of addition
+    ask, at, score = (np.concatenate(v) if v else np.zeros(0, np.int64) for v in (asks, found, scores))
+    order = np.lexsort((first[at], -score, ask))
+    ask, at, score = ask[order], at[order], score[order]
+    kept = np.arange(len(ask)) - np.searchsorted(ask, ask) < n
+    who = row[ask[kept]]
+    return pa.table([pa.array(keys[who, 0]), pa.array(keys[who, 1]), pa.array(score[kept].astype(np.float64)), ids.take(pa.array(at[kept]))], names)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motionlens.llm.samples import labelled_texts, sigmoid
-from motionlens.llm.text import Block, map_texts, mix, runs, span_hashes
+from motionlens.llm.text import Block, map_texts, mix, runs, span_hashes, table_blocks
 
 BITS = 18
 SAMPLE_PER_LABEL = 3_000
@@ -54,14 +54,13 @@ def fit(texts: pa.Table, seed: int = 7) -> tuple[np.ndarray, float]:
     bias, bias_n = 0.0, 0.0
     if not texts.num_rows:
         return z, bias
-    whole = texts.combine_chunks()
-    block = Block(whole["label"].chunk(0), whole["text"].chunk(0))
-    index, ends = features(block)
-    labels = np.asarray(whole["label"], float)
-    rows = []
-    for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
-        at, count = np.unique(index[a:b], return_counts=True)
-        rows.append((at, count / max(1, b - a)))
+    rows, labels = [], []
+    for block in table_blocks(texts.select(["label", "text"])):
+        index, ends = features(block)
+        labels += block.ids.to_pylist()
+        for a, b in zip([0, *ends[:-1].tolist()], ends.tolist()):
+            at, count = np.unique(index[a:b], return_counts=True)
+            rows.append((at.astype(np.int32), (count / max(1, b - a)).astype(np.float32)))
     rng = np.random.default_rng(seed)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(rows)):

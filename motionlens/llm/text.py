@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
@@ -67,6 +67,11 @@ def cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def table_blocks(table: pa.Table) -> Iterator[Block]:
+    """The same for a small table on the driver; the first column takes the place of the ids."""
+    return blocks(iter(table.combine_chunks().to_batches()))
+
+
 def map_texts(docs: DataFrame, fn: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Run `fn` over blocks of every document. Other columns of `docs` are neither read nor kept."""
     pairs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -79,13 +84,14 @@ def map_rows(docs: DataFrame, fn: Callable[[Iterator[Block]], Iterator[pa.Record
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, rows = batch.columns
+            rows = batch.column(0)
+            ids, texts = pc.struct_field(rows, "doc_id").cast(pa.int64()), pc.struct_field(rows, "text").cast(pa.string())
             for start, stop in cuts(texts):
                 n = stop - start
                 for out in fn(iter([Block(ids.slice(start, n), texts.slice(start, n))])):
                     yield pa.RecordBatch.from_arrays([rows.slice(start, n), *out.columns], ["row", *out.schema.names])
 
-    whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     return whole.mapInArrow(run, StructType([whole.schema["row"], *StructType.fromDDL(schema)]))
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motionlens.llm.samples import labelled_texts, sigmoid
-from motionlens.llm.text import MULTIPLIER, Block, _powers, map_texts, runs, span_hashes
+from motionlens.llm.text import MULTIPLIER, Block, _powers, map_texts, runs, span_hashes, table_blocks
 
 BITS = 18
 SIZES = (3, 4, 5, 6)
@@ -42,6 +42,9 @@ class Words:
         self.starts, self.stops = runs((self.data != 32).astype(np.uint8), np.asarray([0, len(self.data)]))
         self.bounds = np.searchsorted(self.starts, self.ends)
 
+    def hashes(self) -> np.ndarray:
+        return span_hashes(self.data, self.starts, self.stops)
+
     def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each n-gram size: the start of every n-gram inside a word with its boundaries, and its slot."""
         up, down = _powers(1 << max(16, (len(self.data) + 1).bit_length()))
@@ -71,29 +74,39 @@ def fit(texts: pa.Table, seed: int = 7) -> tuple[np.ndarray, float, float]:
     turn a document's top words into its log-odds."""
     if not texts.num_rows:
         return np.zeros(1 << BITS, np.float32), 0.0, 0.0
-    whole = texts.combine_chunks()
-    labels = np.asarray(whole["label"], float)
-    block = Block(whole["label"].chunk(0), whole["text"].chunk(0))
-    words = Words(block)
-    document = np.repeat(np.arange(len(block)), np.diff(words.bounds))
-    hashes = span_hashes(words.data, words.starts, words.stops)
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    texts = texts.select(["label", "text"])
+    labels = np.asarray(texts["label"], float)
 
     # Documents that each distinct word occurs in, by label; words of a single document teach nothing.
-    seen = np.unique(document * len(first) + which)
-    toxic = labels[seen // len(first)]
-    bad = np.bincount(seen % len(first), toxic, len(first))
-    good = np.bincount(seen % len(first), 1 - toxic, len(first))
-    common = bad + good > 1
-    first, bad, good = first[common], bad[common], good[common]
-    kinds = len(first)
+    seen, toxic = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for block in table_blocks(texts):
+        words = Words(block)
+        document = np.repeat(np.arange(len(block)), np.diff(words.bounds))
+        once = np.unique(np.stack([document.astype(np.uint64), words.hashes()], axis=1), axis=0)
+        seen.append(once[:, 1])
+        toxic.append(np.asarray(block.ids, float)[once[:, 0].astype(np.int64)])
+    known, which = np.unique(np.concatenate(seen), return_inverse=True)
+    bad = np.bincount(which, np.concatenate(toxic), len(known))
+    good = np.bincount(which, 1 - np.concatenate(toxic), len(known))
+    known, bad, good = (v[bad + good > 1] for v in (known, bad, good))
+    kinds = len(known)
+    if not kinds:
+        return np.zeros(1 << BITS, np.float32), 0.0, 0.0
 
     # Their n-grams, as pairs of a word and a table slot.
-    owner = np.full(len(words.data), -1)
-    length = words.stops[first] - words.starts[first] + 1
-    span = np.repeat(words.starts[first] - 1 - (np.cumsum(length) - length), length) + np.arange(length.sum())
-    owner[span] = np.repeat(np.arange(kinds), length)
-    pairs = [(owner[at][owner[at] >= 0], slot[owner[at] >= 0]) for at, slot in words.slots()]
+    missing, pairs = np.ones(kinds, bool), []
+    for block in table_blocks(texts):
+        words = Words(block)
+        hashes, first = np.unique(words.hashes(), return_index=True)
+        place = np.minimum(np.searchsorted(known, hashes), kinds - 1)
+        new = (known[place] == hashes) & missing[place]
+        first, place = first[new], place[new]
+        missing[place] = False
+        owner = np.full(len(words.data), -1)
+        length = words.stops[first] - words.starts[first] + 1
+        span = np.repeat(words.starts[first] - 1 - (np.cumsum(length) - length), length) + np.arange(length.sum())
+        owner[span] = np.repeat(place, length)
+        pairs += [(owner[at][owner[at] >= 0], slot[owner[at] >= 0]) for at, slot in words.slots()]
     word = np.concatenate([w for w, _ in pairs])
     used, slot = np.unique(np.concatenate([s for _, s in pairs]), return_inverse=True)
     share = 1 / np.maximum(1, np.bincount(word, minlength=kinds))
@@ -118,7 +131,7 @@ def fit(texts: pa.Table, seed: int = 7) -> tuple[np.ndarray, float, float]:
     table = np.zeros(1 << BITS, np.float32)
     table[used] = (softmax[1] - softmax[0]) @ embedding
 
-    top = _top_words(words, table)
+    top = np.concatenate([_top_words(Words(block), table) for block in table_blocks(texts)])
     scale, shift = 1.0, 0.0
     centre, width = top.mean(), top.std() + 1e-9
     x = (top - centre) / width
