@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 2
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 MARK = "\x00"  # stands between new words that are encoded together
 BEYOND = "\u0130"  # letters before it are Latin ones with one small letter each
 VOCABULARY = "word_bpe_49k.json"
