@@ -212,43 +212,29 @@ class SweepRun:
     fit_seconds: float
 
 
-def sweep(
-    fit_sample: DataFrame,
-    eval_sample: DataFrame,
-    algos: Sequence[str] = ALGORITHMS,
-    ks: Sequence[int] = range(2, 16),
-    seed: int = 42,
-    parallel_fits: int = 8,
-) -> list[SweepRun]:
-    """Fit every algorithm for every k on the fit sample, score each run's plain-Euclidean
-    silhouette on the evaluation sample and its cost on the fit sample. Fits are independent
-    distributed jobs; a few are submitted at a time."""
-    fit_sample = fit_sample.select(ROW_ID, SCALED).persist()
-    eval_sample = eval_sample.select(ROW_ID, SCALED).persist()
+def sweep(rows: DataFrame, algos: Sequence[str] = ALGORITHMS, ks: Sequence[int] = range(2, 16), seed: int = 42, parallel_fits: int = 8) -> list[SweepRun]:
+    """Fit every algorithm for every k on all rows and score each labelling of all rows by its squared-distance
+    silhouette and, where the algorithm defines one, its cost. Fits are independent distributed jobs; a few are
+    submitted at a time."""
+    rows = rows.select(ROW_ID, SCALED).persist()
 
     def one(spec):
         algo, k = spec
         t0 = time.time()
-        model = fit(fit_sample, algo, k, seed)
+        model = fit(rows, algo, k, seed)
         secs = time.time() - t0
-        _, sil = silhouette_euclidean(predict(model, eval_sample))
+        silhouette = silhouette_squared(predict(model, rows))
         cost = training_cost(model) if algo != "GaussianMixture" else None
         return SweepRun(
-            algo, k, None if sil is None else round(sil, 4), None if cost is None else round(float(cost), 2), "euclidean", secs
+            algo, k, None if silhouette is None else round(silhouette, 4), None if cost is None else round(float(cost), 2), "squared", secs
         )
 
-    specs = [(a, k) for a in algos for k in ks]
     with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-        runs = list(pool.map(one, specs))
-    fit_sample.unpersist()
-    eval_sample.unpersist()
+        runs = list(pool.map(one, [(a, k) for a in algos for k in ks]))
+    rows.unpersist()
     return runs
 
 
-def model_centres(model) -> dict[int, list[float]]:
-    return {i: c for i, c in enumerate(centres_of(model))}
-
-
 __all__ = [
     "ALGORITHMS",
     "assign_nearest",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.functions.vectors import clip, norm3
-from motionlens.operators.quantiles import IN_MEMORY_MAX_ROWS, approx_quantiles, exact_quantiles
+from motionlens.operators.quantiles import approx_quantiles, exact_quantiles
 from motionlens.schema import CHANNELS, FEATURES, SCALED, SENSOR_AXES
 
 IQR_WIDTH = 1.5
@@ -27,7 +27,6 @@ def iqr_fences(
     channels: Sequence[str] = CHANNELS,
     method: str = "exact",
     relative_error: float = 0.01,
-    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
 ) -> dict[str, tuple[float, float, float, float]]:
     """Per channel (q1, q3, lo, hi) with lo = q1 - 1.5 IQR and hi = q3 + 1.5 IQR.
 
@@ -35,7 +34,7 @@ def iqr_fences(
     relative rank error).
     """
     if method == "exact":
-        q = exact_quantiles(df, channels, [0.25, 0.75], in_memory_max_rows)
+        q = exact_quantiles(df, channels, [0.25, 0.75])
     elif method == "approx":
         q = approx_quantiles(df, channels, [0.25, 0.75], relative_error)
     else:

@@ -90,14 +90,6 @@ def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFr
     return df.dropna(how="any", subset=list(required))
 
 
-def incomplete(df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:
-    """The rows `drop_incomplete` removes, for a rejects output."""
-    cond = None
-    for c in required:
-        cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
-    return df.filter(cond)
-
-
 def row_count_report(df: DataFrame, minimum: int) -> DataFrame:
     """One row: clean_rows, minimum, passed (strictly more rows than the minimum)."""
     return df.agg(F.count(F.lit(1)).alias("clean_rows")).select(

@@ -1,28 +1,29 @@
 """Exact and approximate quantiles of many columns.
 
-Exact quantiles use linear interpolation at 0-based position p * (n - 1). Spark's `percentile`
-keeps every distinct value of a column in one aggregation buffer, so it is used only while the row
-count is below a checked bound. Beyond it, order statistics are found by distributed histogram
-refinement: each round counts the values of every open value range per bucket (partial aggregation
-on the executors, a few thousand rows to the driver) and narrows each range to the bucket holding
-the wanted rank. Hot values need no special care: a bucket whose minimum equals its maximum
-resolves at once.
+Exact quantiles use linear interpolation at 0-based position p * (n - 1). They are found by narrowing, for
+all columns at once and in the same way at every size: a mergeable quantile sketch brackets each wanted
+position, an exact count confirms the bracket, and what is left of a column inside its bracket is bracketed
+again until it is small enough to sort. Two wide aggregates per round; a round leaves about one value in a
+thousand. Order statistics within groups are found by distributed histogram refinement. Hot values need no
+special care: a range whose minimum equals its maximum resolves at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which Spark's in-memory exact percentile is used.
-IN_MEMORY_MAX_ROWS = 2_000_000
-# Buckets per range and round of the refinement.
+# Buckets per range and round of the refinement within groups.
 BUCKETS = 1024
 # A range holding at most this many values is finished by sorting those values.
 SMALL_RANGE = 4096
+# Positions a sketch can tell apart, and how far around the wanted one its bracket reaches.
+SKETCH = 10_000
+MARGIN = 4 / SKETCH
 
 
 def positions(n: int, p: float) -> tuple[int, int, float]:
@@ -39,38 +40,71 @@ def interpolate(lower: float, upper: float, lo: int, hi: int, pos: float) -> flo
     return (hi - pos) * lower + (pos - lo) * upper
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    in_memory_max_rows: int = IN_MEMORY_MAX_ROWS,
-) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each (non-null) column; None for an empty column."""
-    counts = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-    n_max = max([counts[c] for c in columns] + [0])
-    if n_max <= in_memory_max_rows:
-        row = df.agg(*[F.percentile(F.col(c), list(probs)).alias(c) for c in columns]).first()
-        return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
-    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("g"), F.col(c).cast("double").alias("v")) for c in columns])).alias("e")).select("e.g", "e.v").filter(F.col("v").isNotNull())
-    wanted: dict[str, set[int]] = {}
+@dataclass
+class _Bracket:
+    """The value at a 0-based position of a column is among its `n` values lo..hi, which follow `below` smaller ones."""
+
+    column: str
+    position: int
+    lo: float
+    hi: float
+    below: int
+    n: int
+
+    def values(self) -> Column:
+        return F.when(F.col(self.column).between(self.lo, self.hi), F.col(self.column).cast("double"))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], small: int = SMALL_RANGE) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each (non-null) column; None for an empty column.
+
+    `df` is read a few times, so pass a stored table.
+    """
+    whole = df.agg(*(f(c).alias(f"{c}_{i}") for c in columns for i, f in enumerate((F.count, F.min, F.max)))).first()
+    open_: dict[tuple[str, int], _Bracket] = {}
     for c in columns:
-        n = counts[c]
+        n, lo, hi = (whole[f"{c}_{i}"] for i in range(3))
         if n:
-            for p in probs:
-                lo, hi, _ = positions(n, p)
-                wanted.setdefault(c, set()).update({lo, hi})
-    values = select_ranks(long, wanted)
-    out = {}
+            open_ |= {(c, k): _Bracket(c, k, float(lo), float(hi), 0, n) for p in probs for k in positions(n, p)[:2]}
+    found: dict[tuple[str, int], float] = {}
+    while open_:
+        found |= {k: b.lo for k, b in open_.items() if b.lo == b.hi}
+        ready = {k: b for k, b in open_.items() if b.n <= small and k not in found}
+        if ready:
+            row = df.agg(*(F.sort_array(F.collect_list(b.values())) for b in ready.values())).first()
+            found |= {k: v[b.position - b.below] for (k, b), v in zip(ready.items(), row)}
+        open_ = _narrowed(df, {k: b for k, b in open_.items() if k not in found})
+    out: dict[str, list[float | None]] = {}
     for c in columns:
-        n = counts[c]
-        res = []
-        for p in probs:
-            if not n:
-                res.append(None)
-                continue
-            lo, hi, w = positions(n, p)
-            res.append(interpolate(values[(c, lo)], values[(c, hi)], lo, hi, p * (n - 1)))
-        out[c] = res
+        n = whole[f"{c}_0"]
+        ends = [positions(n, p)[:2] for p in probs] if n else []
+        out[c] = [interpolate(found[c, i], found[c, j], i, j, p * (n - 1)) for p, (i, j) in zip(probs, ends)] or [None] * len(probs)
+    return out
+
+
+def _narrowed(df: DataFrame, open_: dict[tuple[str, int], _Bracket]) -> dict[tuple[str, int], _Bracket]:
+    """Each bracket cut at two values that the sketch puts around the position. Exact counts tell whether the position
+    is at one of these values or beside them, so every round leaves fewer values, hot ones included."""
+    if not open_:
+        return open_
+    shares = [(b.position - b.below) / b.n for b in open_.values()]
+    ends = [[max(0.0, s - MARGIN), min(1.0, s + 1 / b.n + MARGIN)] for s, b in zip(shares, open_.values())]
+    bounds = df.agg(*(F.percentile_approx(b.values(), e, SKETCH) for b, e in zip(open_.values(), ends))).first()
+    parts = []
+    for b, (lo, hi) in zip(open_.values(), bounds):
+        v = b.values()
+        for inside in (v < lo, v == lo, (v > lo) & (v < hi), (v == hi) & (v > lo), v > hi):
+            kept = F.when(inside, v)
+            parts.append(F.struct(F.count(kept).alias("n"), F.min(kept).alias("lo"), F.max(kept).alias("hi")))
+    row = df.agg(*parts).first()
+    out = {}
+    for i, (k, b) in enumerate(open_.items()):
+        below = b.below
+        for cell in row[5 * i : 5 * i + 5]:
+            if b.position < below + cell["n"]:
+                out[k] = _Bracket(b.column, b.position, cell["lo"], cell["hi"], below, cell["n"])
+                break
+            below += cell["n"]
     return out
 
 

@@ -84,7 +84,7 @@ def build_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def iqr_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Exact interpolated quartiles and fences per channel."""
-    clean = ingest.clean_readings(spark, folder)
+    clean = clean_stage(spark, folder, Run(spark, folder, "features"))
     return feat.fences_frame(spark, feat.iqr_fences(clean, CHANNELS, "exact"))
 
 
@@ -140,10 +140,11 @@ def activity_intensity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """The preprocessing saved by the feature job, loaded back from storage in a separate session
-    (its own configuration and views, nothing of the fitting session) and applied again."""
+    """The preprocessing saved by the feature job, loaded back from storage and applied to the stored readings."""
     result = build(spark, folder)
-    fresh = spark.newSession()
-    loaded = PipelineModel.load(result.run.path("preprocessing"))
-    clean = fresh.read.parquet(result.run.path("raw"))
-    return loaded.transform(clean).select(*FEATURE_COLUMNS)
+    return apply_saved(spark, result.run.path("preprocessing"), result.run.path("raw"))
+
+
+def apply_saved(spark: SparkSession, preprocessing: str, readings: str) -> DataFrame:
+    """Features of stored readings by saved preprocessing; needs nothing of the session that fitted it."""
+    return PipelineModel.load(preprocessing).transform(spark.read.parquet(readings)).select(*FEATURE_COLUMNS)

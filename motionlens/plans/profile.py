@@ -56,7 +56,7 @@ def subject_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def iqr_outlier_summary(spark: SparkSession, folder: str) -> DataFrame:
-    clean = ingest.clean_readings(spark, folder)
+    clean = Run(spark, folder, "profile").store(ingest.clean_readings(spark, folder), "raw")
     fences = {c: v[2:] for c, v in feat.iqr_fences(clean, CHANNELS).items()}
     return profiling.outlier_summary(clean, fences)
 

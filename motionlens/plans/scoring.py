@@ -17,12 +17,12 @@ from motionlens.sources.models import StoredModel, load_models, pick_model
 from motionlens.sources.readings import READING_KEY
 from motionlens.sources.tables import read_table
 
-_CLIPPED = ", ".join(f"least(greatest({c}, lo_{c}), hi_{c}) AS {c}" for c in CHANNELS)
-_RAW_DIST = sql.squared_sum([(f"mg.{c}", f"cw.c_{c}") for c in FEATURES])
+CLIPPED = ", ".join(f"least(greatest({c}, lo_{c}), hi_{c}) AS {c}" for c in CHANNELS)
+RAW_DISTANCE = sql.squared_sum([(f"mg.{c}", f"cw.c_{c}") for c in FEATURES])
 _FLAGGED = (
     f"WITH clean AS ({ingest.CLEAN_READINGS_SQL}), fw AS ({sql.active_fences_wide()}), cw AS ({sql.active_centroids_wide()}), "
-    f"cl AS (SELECT row_id, activity, subject, {_CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
-    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg, cw), "
+    f"cl AS (SELECT row_id, activity, subject, {CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({RAW_DISTANCE}) AS dist FROM mg, cw), "
     "s AS (SELECT row_id, min(dist) AS dmin, max(dist) AS dmax FROM d GROUP BY row_id), "
     "n AS (SELECT row_id, cluster_id FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1), "
     "rt AS (SELECT s.row_id, n.cluster_id AS cluster, least(dmin / (dmax + 1e-9), 1.0) AS ratio FROM s JOIN n USING (row_id)), "
@@ -39,8 +39,8 @@ _FINITE_ALL = " AND ".join(f"isfinite({c})" for c in CHANNELS)
 SCORE_READINGS_SQL = (
     f"WITH sc AS (SELECT DISTINCT reading_id AS row_id, {sql.channel_list()} FROM sensor_readings WHERE {_FINITE_ALL}), "
     f"fw AS ({sql.active_fences_wide()}), cw AS ({sql.active_centroids_wide()}), "
-    f"cl AS (SELECT row_id, {_CLIPPED} FROM sc, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
-    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg, cw), "
+    f"cl AS (SELECT row_id, {CLIPPED} FROM sc, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.row_id, cw.cluster_id, sqrt({RAW_DISTANCE}) AS dist FROM mg, cw), "
     "s AS (SELECT row_id, min(dist) AS dmin, max(dist) AS dmax, "
     "map_from_entries(list({'k': CAST(cluster_id AS VARCHAR), 'v': round(dist, 6)} ORDER BY cluster_id)) AS distances FROM d GROUP BY row_id), "
     "n AS (SELECT row_id, cluster_id FROM (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1) "
@@ -50,16 +50,16 @@ SCORE_READINGS_SQL = (
 )
 
 # Reference SQL of the stored models compared on the clean readings.
-_ALL_FENCES = "SELECT model_id, " + ", ".join(
+ALL_FENCES = "SELECT model_id, " + ", ".join(
     f"max(lo) FILTER (WHERE channel = '{c}') AS lo_{c}, max(hi) FILTER (WHERE channel = '{c}') AS hi_{c}" for c in CHANNELS
 ) + " FROM model_fences GROUP BY model_id"
-_ALL_CENTRES = "SELECT model_id, cluster_id, " + ", ".join(
+ALL_CENTRES = "SELECT model_id, cluster_id, " + ", ".join(
     f"max(mean_value) FILTER (WHERE feature = '{c}') AS c_{c}" for c in FEATURES
 ) + " FROM model_centroids GROUP BY model_id, cluster_id"
 COMPARE_MODELS_SQL = (
-    f"WITH clean AS ({ingest.CLEAN_READINGS_SQL}), fw AS ({_ALL_FENCES}), cw AS ({_ALL_CENTRES}), "
-    f"cl AS (SELECT fw.model_id, clean.row_id, {_CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
-    f"d AS (SELECT mg.model_id, mg.row_id, cw.cluster_id, sqrt({_RAW_DIST}) AS dist FROM mg JOIN cw USING (model_id)), "
+    f"WITH clean AS ({ingest.CLEAN_READINGS_SQL}), fw AS ({ALL_FENCES}), cw AS ({ALL_CENTRES}), "
+    f"cl AS (SELECT fw.model_id, clean.row_id, {CLIPPED} FROM clean, fw), mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
+    f"d AS (SELECT mg.model_id, mg.row_id, cw.cluster_id, sqrt({RAW_DISTANCE}) AS dist FROM mg JOIN cw USING (model_id)), "
     "n AS (SELECT model_id, row_id, cluster_id, dist AS dmin FROM (SELECT *, row_number() OVER (PARTITION BY model_id, row_id ORDER BY dist, cluster_id) AS rn FROM d) WHERE rn = 1), "
     "x AS (SELECT model_id, row_id, max(dist) AS dmax FROM d GROUP BY model_id, row_id), "
     "agg AS (SELECT n.model_id, count(*) AS rows, avg(dmin) AS mean_min_distance, "
@@ -94,9 +94,10 @@ PAGE_ANOMALIES_SQL = _FLAGGED + (
 )
 
 
-def readings_to_score(raw: DataFrame) -> DataFrame:
-    """Landed current readings, one row per reading id, channels with non-finite values as null."""
-    typed = raw.select(F.col(READING_KEY).alias(ROW_ID), *[finite(F.col(c)).alias(c) for c in CHANNELS])
+def readings_to_score(raw: DataFrame, *more: str) -> DataFrame:
+    """Landed current readings, one row per reading id, channels with non-finite values as null; `more` names
+    further columns to keep."""
+    typed = raw.select(F.col(READING_KEY).alias(ROW_ID), *more, *[finite(F.col(c)).alias(c) for c in CHANNELS])
     return quality.one_per_reading(typed)
 
 
@@ -107,10 +108,17 @@ def score_table(df: DataFrame, model: StoredModel, threshold: float | None = Non
 
 
 def score_readings(spark: SparkSession, folder: str, model_id: int | None = None, threshold: float | None = None) -> DataFrame:
-    """Every scorable landed reading scored against a stored model (default: the active one)."""
-    model = pick_model(load_models(spark, folder), model_id)
-    scored, _ = score_table(readings_to_score(read_table(spark, folder, "sensor_readings")), model, threshold)
-    return scored
+    """Every scorable landed reading scored against a stored model (default: the active one); readings with a
+    missing or non-finite channel are written to the run's rejects table."""
+    return score_run(Run(spark, folder, "scoring"), model_id, threshold)[0]
+
+
+def score_run(run: Run, model_id: int | None = None, threshold: float | None = None) -> tuple[DataFrame, DataFrame]:
+    """(scored readings, stored rejects). The deduplicated readings are stored once for both."""
+    model = pick_model(load_models(run.spark, run.folder), model_id)
+    readings = run.store(readings_to_score(run.table("sensor_readings")), "readings")
+    scored, rejected = score_table(readings, model, threshold)
+    return scored, run.store(rejected, "rejects")
 
 
 def ratios(spark: SparkSession, folder: str, model: StoredModel, clean: DataFrame | None = None) -> DataFrame:
@@ -126,12 +134,14 @@ def ratio_threshold(scored: DataFrame, p: float = 0.95) -> float:
     return exact_quantiles(scored, ["anomaly_score"], [p])["anomaly_score"][0]
 
 
-def flagged(spark: SparkSession, folder: str, model_id: int | None = None, run: Run | None = None) -> tuple[DataFrame, float, StoredModel]:
+def flagged(
+    spark: SparkSession, folder: str, model_id: int | None = None, run: Run | None = None, clean: DataFrame | None = None
+) -> tuple[DataFrame, float, StoredModel]:
     """Clean readings scored by the distance-ratio rule and flagged strictly above the ratio's 95th
     percentile; stored once in the run folder, since several reports read it."""
     run = run or Run(spark, folder, "anomalies")
     model = pick_model(load_models(spark, folder), model_id)
-    scored = run.store(ratios(spark, folder, model), "ratios")
+    scored = run.store(ratios(spark, folder, model, clean), "ratios")
     thr = ratio_threshold(scored)
     out = scored.select(ROW_ID, LABEL, SUBJECT, CLUSTER, "anomaly_score", (F.col("anomaly_score") > F.lit(thr)).alias("is_anomaly"))
     return run.store(out, "flagged"), thr, model
@@ -157,8 +167,9 @@ def top_anomalies(spark: SparkSession, folder: str, model_id: int | None = None,
     """The n highest-scoring flagged readings (ties by lower row id) with their clipped features,
     exported with the total flagged count as a JSON document."""
     run = Run(spark, folder, "anomalies")
-    flags, _, _ = flagged(spark, folder, model_id, run)
-    built = features.build(spark, folder, run=run)
+    clean = features.clean_stage(spark, folder, run)
+    flags, _, _ = flagged(spark, folder, model_id, run, clean)
+    built = features.build(spark, folder, run=run, clean=clean)
     top = flags.filter("is_anomaly").orderBy(F.desc("anomaly_score"), F.asc(ROW_ID)).limit(n)
     top = top.withColumn("rank", F.row_number().over(_top_order()).cast("int"))
     feats = built.features.select(ROW_ID, *FEATURES)

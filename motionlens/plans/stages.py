@@ -38,8 +38,12 @@ class Run:
         df.write.mode("overwrite").format(fmt).save(path)
         return self.spark.read.format(fmt).load(path)
 
+    def read(self, name: str) -> DataFrame:
+        """A stage table that this run has stored."""
+        return self.spark.read.parquet(self.path(name))
+
     def report(self, df: DataFrame, name: str) -> DataFrame:
-        """Store a small report table of this run and log its rows."""
-        stored = self.store(df.coalesce(1), f"reports/{name}")
-        log.info("%s/%s: %s", self.job, name, [r.asDict() for r in stored.limit(50).collect()])
+        """Store a report table of this run and log its size and place."""
+        stored = self.store(df, f"reports/{name}")
+        log.info("%s/%s: %d rows in %s", self.job, name, stored.count(), self.path(f"reports/{name}"))
         return stored

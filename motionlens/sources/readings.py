@@ -7,6 +7,8 @@ are mapped to: row_id, the twelve channels (double), activity (int), subject, re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _column(df: DataFrame, name: str):
     return F.col(f"`{stored}`")
 
 
-def _typed(df: DataFrame, recorded_at, source: str) -> DataFrame:
+def _typed(df: DataFrame, recorded_at, source: str, keep: Sequence[str] = ()) -> DataFrame:
     """Parse text once per value in a first projection, then apply the finite and whole-number
     rules to the parsed columns in a second one."""
     dtypes = dict(df.dtypes)
@@ -57,6 +59,7 @@ def _typed(df: DataFrame, recorded_at, source: str) -> DataFrame:
         parsed_decimal(_column(df, LABEL).cast("string")).alias("_label"),
         blank_to_null(_column(df, SUBJECT)).alias(SUBJECT),
         recorded_at.alias("recorded_at"),
+        *keep,
     ]
     staged = df.select(*first)
     return staged.select(
@@ -66,13 +69,14 @@ def _typed(df: DataFrame, recorded_at, source: str) -> DataFrame:
         SUBJECT,
         "recorded_at",
         F.lit(source).alias("source"),
+        *keep,
     )
 
 
-def type_current(raw: DataFrame) -> DataFrame:
-    """Current uploads in canonical shape; non-finite channel values become null."""
+def type_current(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Current uploads in canonical shape; non-finite channel values become null. `keep` names further columns."""
     df = normalize_columns(raw)
-    return _typed(df, F.col("recorded_at").cast("timestamp_ntz"), "current")
+    return _typed(df, F.col("recorded_at").cast("timestamp_ntz"), "current", keep)
 
 
 def type_legacy(raw: DataFrame) -> DataFrame:

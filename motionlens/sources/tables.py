@@ -33,8 +33,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/motionlens/{job}-{uuid.uuid4().hex[:12]}"
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)

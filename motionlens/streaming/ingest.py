@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from motionlens.operators.quality import one_per_reading
-from motionlens.schema import REQUIRED
+from motionlens.schema import CHANNELS, LABEL, ROW_ID, SUBJECT
 from motionlens.sources.readings import type_current
 
 OUTCOME = "outcome"
+REASONS = "reasons"
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,13 +38,16 @@ def landed_stream(spark: SparkSession, landing: str, schema: StructType, files_p
 
 
 def cleaned(stream: DataFrame) -> DataFrame:
-    """Typed current readings, one per reading id, with their outcome."""
-    typed = one_per_reading(type_current(stream)).drop("source")
-    complete = None
-    for c in REQUIRED:
-        ok = F.col(c).isNotNull()
-        complete = ok if complete is None else complete & ok
-    return typed.withColumn(OUTCOME, F.when(complete, F.lit("accepted")).otherwise(F.lit("rejected")))
+    """Typed current readings, one per reading id, with their outcome and, when rejected, the reasons. Only the ids
+    are kept as state, since copies of a reading are equal."""
+    values = F.array(*(F.col(c).cast("double") for c in CHANNELS))
+    unusable = lambda v: F.isnan(v) | (F.abs(v) == float("inf"))
+    stream = stream.withColumns({"_missing": F.exists(values, lambda v: v.isNull()), "_unusable": F.exists(values, lambda v: F.coalesce(unusable(v), F.lit(False)))})
+    typed = type_current(stream, ["firmware", "_missing", "_unusable"]).dropDuplicates([ROW_ID]).drop("source")
+    faults = {"missing_channel": F.col("_missing"), "non_finite_channel": F.col("_unusable"), "bad_activity": F.col(LABEL).isNull(), "missing_subject": F.col(SUBJECT).isNull()}
+    reasons = F.array_compact(F.array(*(F.when(fault, reason) for reason, fault in faults.items())))
+    typed = typed.withColumn(REASONS, reasons).drop("_missing", "_unusable")
+    return typed.withColumn(OUTCOME, F.when(F.size(REASONS) == 0, F.lit("accepted")).otherwise(F.lit("rejected")))
 
 
 def start(
@@ -71,8 +74,14 @@ def start(
 
 def read_accepted(spark: SparkSession, sink: str) -> DataFrame:
     """Committed clean readings of the ingest stream (the sink's log decides what is committed)."""
-    return spark.read.parquet(sink).filter(F.col(OUTCOME) == "accepted").drop(OUTCOME)
+    return spark.read.parquet(sink).filter(F.col(OUTCOME) == "accepted").drop(OUTCOME, REASONS, "firmware")
 
 
 def read_rejected(spark: SparkSession, sink: str) -> DataFrame:
+    """Committed rejected readings, with their firmware and reasons."""
     return spark.read.parquet(sink).filter(F.col(OUTCOME) == "rejected").drop(OUTCOME)
+
+
+def rejects_report(rejected: DataFrame) -> DataFrame:
+    """Rejected readings per firmware and reason; a reading with several reasons counts under each."""
+    return rejected.select("firmware", F.explode(REASONS).alias("reason")).groupBy("firmware", "reason").agg(F.count("*").alias("readings"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from conftest import folder
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from motionlens.operators import clustering
 from motionlens.plans import features, segments
+from motionlens.plans.stages import Run
 from motionlens.schema import CLUSTER
 
 
@@ -47,5 +50,33 @@ def test_metrics_edge_cases(spark):
     single = spark.createDataFrame([(0, 0, [0.0, 0.0]), (1, 1, [1.0, 0.0]), (2, 1, [1.0, 0.1])], "row_id long, cluster int, scaled array<double>")
     s = clustering.silhouette_squared(single, dims=2)
     assert s is not None and -1.0 <= s <= 1.0
-    rows, sil = clustering.silhouette_euclidean(single)
-    assert rows == 3 and sil is not None
+
+
+def test_euclidean_silhouette_equals_the_definition(spark):
+    rng = np.random.default_rng(8)
+    x, lab = np.vstack([rng.normal(c, 1, (40, 3)) for c in (0, 2, 5)]), np.repeat([0, 1, 2], 40)
+    lab[-1] = 7  # alone in its cluster
+    df = spark.createDataFrame([(i, int(c), p.tolist()) for i, (c, p) in enumerate(zip(lab, x))], "row_id long, cluster int, scaled array<double>")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    scores = []
+    for i, c in enumerate(lab):
+        own = (lab == c) & (np.arange(len(x)) != i)
+        a, b = (d[i][own].mean() if own.any() else 0), min(d[i][lab == o].mean() for o in set(lab) - {c})
+        scores.append((b - a) / max(a, b) if own.any() else 0)
+    rows, got = clustering.silhouette_euclidean(df)
+    assert rows == len(x) and abs(got - np.mean(scores)) < 1e-9
+
+
+def test_the_sweep_and_the_final_model_see_every_clean_reading(spark):
+    f = folder("sf0.001")
+    run = Run(spark, f, "sweep-test")
+    feats = features.build(spark, f, run=run).features
+    log = {(r["algo"], r["k"]): r for r in segments.sweep(spark, f, range(2, 4), run=run, feats=feats).collect()}
+    assert len(log) == 6 and all(r["metric"] == "squared" for r in log.values())
+    again = clustering.predict(clustering.fit(feats, "KMeans", 3, 42), feats)
+    assert log["KMeans", 3]["wssse"] == pytest.approx(clustering.wssse(again)[1], rel=1e-4)  # the cost over all rows
+    labelled = segments.segment(run, feats, spark.read.parquet(run.path("sweep_runs")))
+    assert labelled.count() == feats.count()
+    saved = KMeansModel.load(run.path("cluster_model"))
+    relabelled = clustering.predict(saved, feats).select("row_id", CLUSTER).collect()
+    assert {tuple(r) for r in relabelled} == {(r["row_id"], r[CLUSTER]) for r in labelled.collect()}

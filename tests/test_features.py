@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import assert_matches, duck, folder
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -18,13 +19,23 @@ def test_interpolated_quartiles(spark):
     assert (q1, q3, lo, hi) == (1.75, 3.25, -0.5, 5.5)
 
 
-def test_distributed_selection_equals_in_memory_percentile(spark):
+def test_narrowing_equals_sorting_at_every_size(spark):
     df = spark.read.parquet(f"{folder('sf0.01')}/sensor_readings.parquet").select(*CHANNELS).dropna()
     df = df.filter(" AND ".join(f"abs({c}) < double('inf')" for c in CHANNELS))
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    in_memory = exact_quantiles(df, CHANNELS[:4], probs)
-    distributed = exact_quantiles(df, CHANNELS[:4], probs, in_memory_max_rows=0)
-    assert in_memory == distributed
+    want = df.agg(*(F.percentile(c, probs) for c in CHANNELS[:4])).first()
+    for small in (1, 100_000):
+        got = exact_quantiles(df, CHANNELS[:4], probs, small)
+        assert all(got[c] == pytest.approx(list(w), rel=1e-12) for c, w in zip(CHANNELS, want))
+
+
+def test_quantiles_of_hot_single_and_missing_values(spark):
+    rows = [(5.0, 1.0 if i == 3 else None, None) for i in range(500)] + [(float(i), None, None) for i in range(100)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = exact_quantiles(df, ["a", "b", "c"], [0.0, 0.5, 0.99, 1.0], 2)
+    values = sorted(a for a, _, _ in rows)
+    assert got["a"] == pytest.approx([values[0], 5.0, values[593] * 0.99 + values[594] * 0.01, 99.0])
+    assert got["b"] == [1.0] * 4 and got["c"] == [None] * 4
 
 
 def test_selection_handles_a_hot_value(spark):
