@@ -23,8 +23,8 @@ MODEL_DRIFT_SQL = (
     f"cl AS (SELECT fw.model_id, row_id, recorded_at, {CLIPPED} FROM clean, fw WHERE {' AND '.join(f'{c} IS NOT NULL' for c in CHANNELS)}), "
     f"mg AS (SELECT *, {sql.magnitudes_select()} FROM cl), "
     f"d AS (SELECT mg.model_id, row_id, recorded_at, sqrt({RAW_DISTANCE}) AS dist FROM mg JOIN cw USING (model_id)), "
-    "r AS (SELECT model_id, row_id, any_value(recorded_at) AS at, min(dist) AS lo, max(dist) AS hi FROM d GROUP BY model_id, row_id) "
-    "SELECT model_id, CAST(date_trunc('week', at) AS DATE) AS week_start, count(*) AS readings, "
+    "r AS (SELECT model_id, row_id, any_value(recorded_at) AS recorded, min(dist) AS lo, max(dist) AS hi FROM d GROUP BY model_id, row_id) "
+    "SELECT model_id, CAST(date_trunc('week', recorded) AS DATE) AS week_start, count(*) AS readings, "
     "count(*) FILTER (WHERE least(lo / (hi + 1e-9), 1.0) > combined_threshold) AS flagged, "
     "count(*) FILTER (WHERE least(lo / (hi + 1e-9), 1.0) > combined_threshold) / count(*) AS flagged_share, avg(lo) AS mean_min_distance "
     "FROM r JOIN cluster_models USING (model_id) GROUP BY ALL"

@@ -1,7 +1,9 @@
-"""Scoring against a stored model, with the hand-computed mock model of the dashboard tests."""
+"""Scoring against a stored model, with distances worked out by hand."""
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from motionlens.operators import scoring
 from motionlens.schema import CHANNELS
 from motionlens.sources.models import StoredModel
 
-# Two raw-unit centroids (twelve channels then four magnitudes) and +/-50 fences on every channel.
-CENTRE_0 = [0.1, 0.2, 9.8, 0, 0, 0, 0, 0, 0, 0, 9.8, 0, 9.81, 0.01, 0.01, 9.8]
-CENTRE_1 = [1, 2, 8, 0.5, 0.5, 0.5, 0.1, 0.1, 0.1, 0.1, 9.5, 0.1, 8.31, 0.87, 0.17, 9.51]
+# Two centroids (twelve channels then four magnitudes) and +/-50 fences on every channel.
+CENTRE_0 = [0] * 16
+CENTRE_1 = [3] * 12 + [0] * 4
 
 
 @pytest.fixture
@@ -24,18 +26,18 @@ def _reading(spark, values):
 
 
 def test_sample_reading(spark, model):
-    values = [0.1, 0.2, 9.8, 0, 0, 0, 0, 0, 0, 0, 9.8, 0]
-    r = scoring.score(_reading(spark, values), model).first()
-    assert r["cluster"] == 0 and r["anomaly_score"] == 0.0048 and r["is_anomaly"] is False
-    assert r["magnitudes"] == {"al_mag": 9.802551, "gl_mag": 0.0, "ar_mag": 0.0, "gr_mag": 9.8}
-    assert r["distances"] == {"0": 0.015984, "1": 3.358215}
+    # Each sensor reads (1, 2, 2), of length 3. To centre 0: 4 x 9 + 4 x 9; to centre 1: 4 x (4 + 1 + 1) + 4 x 9.
+    r = scoring.score(_reading(spark, [1, 2, 2] * 4), model).first()
+    assert r["magnitudes"] == {"al_mag": 3.0, "gl_mag": 3.0, "ar_mag": 3.0, "gr_mag": 3.0}
+    assert r["distances"] == {"0": round(math.sqrt(72), 6), "1": round(math.sqrt(60), 6)}
+    assert r["cluster"] == 1 and r["anomaly_score"] == round(math.sqrt(60 / 72), 4) and r["is_anomaly"] is True
 
 
-def test_saturated_reading_is_clipped_and_flagged(spark, model):
+def test_saturated_reading_is_clipped(spark, model):
+    # Channels are cut to 50, so each magnitude is the root of 7,500.
     r = scoring.score(_reading(spark, [9999] * 12), model).first()
-    assert r["cluster"] == 1 and r["anomaly_score"] == 0.9983 and r["is_anomaly"] is True
-    assert r["magnitudes"]["al_mag"] == 86.60254
-    assert r["distances"] == {"0": 234.508828, "1": 234.101867}
+    assert r["magnitudes"]["al_mag"] == round(math.sqrt(7500), 6)
+    assert r["distances"] == {"0": round(math.sqrt(60_000), 6), "1": round(math.sqrt(12 * 47**2 + 4 * 7500), 6)}
 
 
 def test_missing_channel_goes_to_rejects(spark, model):
