@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from conftest import ODD
+from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")

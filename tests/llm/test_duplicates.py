@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from conftest import ODD
+from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import simhash
 from motionlens.llm.components import components
 from motionlens.llm.stages import Scratch

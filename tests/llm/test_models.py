@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD
+from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import language, neighbours, quality, toxicity
 
 SYLLABLES = {"xx": ["tha", "ing", "er", "on", "sh"], "yy": ["cio", "nes", "ar", "do", "ña"]}

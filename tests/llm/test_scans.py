@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import string
 
-from conftest import ODD
+from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import licences, secrets
 from motionlens.llm.text import map_rows
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from conftest import ODD
+from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import grammar, packing
 from motionlens.llm.tokens import WordEncoder, vocabulary_path
 
