@@ -1,10 +1,11 @@
 """Secrets in documents: known forms, and strings that look drawn at random.
 
-Known forms are found by pattern. Any other long run of key characters is tested for randomness in the
-encoding its characters suggest: a chi-squared test of how evenly it uses the alphabet, a runs test and a
-serial-correlation test. The first gives the chance that ordinary text of that length looks so even; the
-other two throw out patterned strings such as counting or repeated sequences. A false-discovery threshold,
-set per length class over all candidates of the table, decides which strings are reported.
+Known forms are found by pattern. Any other long run of key characters, or the part of it that is left without
+the names and path around it, is tested for randomness in the encoding its characters suggest: a chi-squared
+test of how evenly it uses the alphabet, a runs test and a serial-correlation test. The first gives the chance
+that ordinary text of that length looks so even; the other two throw out patterned strings such as counting or
+repeated sequences. A false-discovery threshold, set per length class over all candidates of the table, decides
+which strings are reported.
 """
 
 from __future__ import annotations
@@ -25,7 +26,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = (b"passw", b"secret", b"token", b"api_key", b"apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-KEY = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Key characters; "=" belongs to them only as padding at the end, elsewhere it parts a name from its value.
+KEY = re.compile(r"[A-Za-z0-9+/_-]+(?:=++(?![A-Za-z0-9+/_-]))?")
+KEY_CHARS = 20
+#: What may join a key to other text: words and numbers of a name or path, then the signs that one encoding lacks.
+JOINTS = (
+    re.compile(r"[+/_-]?(?<![A-Za-z0-9])(?:[A-Za-z][a-z]{2,15}|[A-Z]{3,15}|[0-9]{2,15})(?![A-Za-z0-9])[+/_-]?"),
+    re.compile(r"[_-]+"),
+    re.compile(r"[+/]+"),
+)
+CLEARER = 100  # parts replace the whole when one of them is so many times less likely to be ordinary
 ASSIGN_CHARS, ACCESS_CHARS = 12, 18
 KINDS = ("assign", "access", "hex", "random")
 
@@ -83,6 +93,19 @@ def chance_if_ordinary(s: str) -> float:
     return _tail((centre - chi) / math.sqrt(spread))
 
 
+def candidates(s: str, at: int = 0, joints: tuple[re.Pattern, ...] = JOINTS) -> list[tuple[int, int, float]]:
+    """(start, stop, chance to be ordinary) of `s`, which starts at `at`, or of its parts between joints where these
+    look clearly more random. A key whose own characters include joints so stays whole."""
+    best = [(at, at + len(s), chance_if_ordinary(s))]
+    for i, joint in enumerate(joints):
+        cuts = [(0, 0), *(m.span() for m in joint.finditer(s)), (len(s), len(s))]
+        parts = [(a, b) for (_, a), (b, _) in zip(cuts, cuts[1:]) if KEY_CHARS <= b - a < len(s)]
+        found = [c for a, b in parts for c in candidates(s[a:b], at + a, joints[i + 1 :])]
+        if found and CLEARER * min(c[2] for c in found) < min(c[2] for c in best):
+            best = found
+    return best
+
+
 def known_forms(raw: bytes, text: str) -> list[tuple[int, int, int]]:
     """(start, kind, stop) of every known form, leftmost and non-overlapping per kind, in code points."""
     out = []
@@ -112,10 +135,10 @@ def find_secrets(docs: DataFrame, false_share: float = FALSE_SHARE, over: Callab
             for raw, text in zip(block.raw(), block.texts.to_pylist()):
                 spans.append([{"start": a, "kind": k, "stop": b} for a, k, b in known_forms(raw, text or "")])
                 tested.append([])
-                if b"x" * 20 in raw.translate(KEY_MARK):
-                    for m in KEY.finditer(text):
-                        step = int(min(LAST_STEP, -STEPS * math.log10(max(chance_if_ordinary(m[0]), 1e-300))))
-                        tested[-1].append({"start": m.start(), "stop": m.end(), "size": len(m[0]).bit_length(), "step": step})
+                if b"x" * KEY_CHARS in raw.translate(KEY_MARK):
+                    for start, stop, chance in (c for m in KEY.finditer(text) if len(m[0]) >= KEY_CHARS for c in candidates(m[0], m.start())):
+                        step = int(min(LAST_STEP, -STEPS * math.log10(max(chance, 1e-300))))
+                        tested[-1].append({"start": start, "stop": stop, "size": (stop - start).bit_length(), "step": step})
             yield pa.RecordBatch.from_arrays(
                 [block.ids.cast(pa.int64()), pa.array(spans, span), pa.array(tested, test)], ["doc_id", "spans", "tested"]
             )

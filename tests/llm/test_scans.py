@@ -61,6 +61,28 @@ def test_random_strings_stand_out_from_words_and_patterns(documents):
     assert len(found) >= 47 and all((got[i][0].start, got[i][0].stop) == (4, 44) for i in found)
 
 
+def test_random_strings_are_found_behind_names_and_in_paths(documents):
+    rng = random.Random(8)
+    key = lambda more="": "".join(rng.choices(string.ascii_letters + string.digits + more, k=40))
+    around = [
+        ("private_key=", ""), ("AWS_SECRET_KEY=", ""), ("https://host/file?sig=", "&v=1"), ("sig=", "== end"),
+        ("/srv/my_app/", ""), ("/srv/some-app/", "/last_part"), ("home/of/the/service/" * 6, ""),
+    ]
+    rows, want = [], {}
+    for i in range(40 * len(around)):
+        before, after = around[i % len(around)]
+        k = key("+/" if before.endswith("=") else "")
+        rows.append((i, f"é {before}{k}{after}"))
+        want[i] = (2 + len(before), 42 + len(before) + 2 * after.startswith("=="))
+    words = ["_".join(rng.choices(["some", "name", "of/a", "path", "v1", "x=y", "Main"], k=12)) for _ in range(500)]
+    rows += [(1000 + i, w) for i, w in enumerate(words)]
+    got = {r.doc_id: [(s.start, s.stop) for s in r.spans if s.kind == 3] for r in secrets.find_secrets(documents(rows)).collect()}
+    for form in range(len(around)):
+        ids = range(form, len(want), len(around))
+        assert sum(got[i] == [want[i]] for i in ids) >= 0.9 * len(ids), around[form]
+    assert not any(got[1000 + i] for i in range(len(words)))
+
+
 def test_redaction_merges_overlaps_and_keeps_the_row(documents):
     text = "a secret = 0123456789abcdef0123 end"
     found = secrets.find_secrets(documents([(1, text), (2, None), (3, "clean")]), over=map_rows).select("row.*", "spans")
