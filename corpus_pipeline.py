@@ -22,10 +22,20 @@ def readable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return found.where(F.col("lang") != language.UNDETERMINED).select("row.*")
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """(row, doc): every document with a number of its own, stored, so that each later read sees the same numbers.
+    Ids cannot tell rows apart: they may be missing or repeated."""
+    return Scratch(docs, job).store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+
+
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near copies. Documents without an id stay."""
-    found = simhash.near_duplicates(docs)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near copies: that with the smallest id, or any one where no row has an id."""
+    rows = numbered(docs, "distinct")
+    found = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = found.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_stages_keep_clean_documents_and_act_on_the_others(spark, tmp_path):
     assert all(kept["secrets"][i].text == dict(rows)[i] for i in clean)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == clean | {32, 35}
+
+
+def test_one_row_of_every_group_of_copies_stays_whatever_its_id(spark, tmp_path):
+    rng = random.Random(7)
+    a, b, c, d = (" ".join("".join(rng.choices(["tha", "ing", "er", "on"], k=3)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.distinct(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
