@@ -39,9 +39,10 @@ def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in the benchmark. Documents without an id stay."""
-    found = contamination.contaminated(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.where(contamination.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which a twentieth or more stands in the benchmark, each row by its own text."""
+    rows = numbered(docs, "uncontaminated")
+    found = contamination.contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), read_table(spark, folder, "benchmark"))
+    return rows.join(found.where(contamination.is_contaminated()).select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,3 +40,12 @@ def test_one_row_of_every_group_of_copies_stays_whatever_its_id(spark, tmp_path)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     kept = [tuple(r) for r in corpus_pipeline.distinct(spark, docs, str(tmp_path)).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (None, b), (2, c), (3, d)], key=str)
+
+
+def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
+    rng = random.Random(9)
+    passage, a, b = (" ".join("".join(rng.choices(["tha", "ing", "er", "on"], k=3)) for _ in range(80)) for _ in range(3))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, passage), (None, a), (1, passage), (1, b), (1, b)], "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (1, b), (1, b)], key=str)
