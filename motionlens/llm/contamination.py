@@ -18,7 +18,7 @@ from motionlens.llm.stages import Scratch
 
 SPAN = 13
 GRAM = 5
-PLACE_BITS = 24  # low bits of a kept gram: its place; the others: its hash
+PLACE_BITS = 31  # low bits of a kept gram: its place, up to the longest array there can be; the others: its hash
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BITMAP_WORDS = 1 << 14
 BROADCAST_GRAMS = 50_000
@@ -30,6 +30,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
+def marked(hashed: Column, place: Column) -> Column:
+    """A gram: its hash above PLACE_BITS, its place below."""
+    return F.shiftleft(F.shiftright(hashed, PLACE_BITS), PLACE_BITS).bitwiseOR(place.cast("long"))
+
+
 def with_grams(df: DataFrame, span: int, to: str) -> DataFrame:
     """Add the kept grams of the array column `folded`, hash above and place below PLACE_BITS, as array `to`."""
     gram = min(GRAM, span)
@@ -37,8 +42,7 @@ def with_grams(df: DataFrame, span: int, to: str) -> DataFrame:
     w = F.col("folded")
 
     def hashed(x: Column, i: Column) -> Column:
-        h = F.xxhash64(F.lit(span), x, *(F.get(w, i + j) for j in range(1, gram)))
-        return F.shiftleft(F.shiftright(h, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))
+        return marked(F.xxhash64(F.lit(span), x, *(F.get(w, i + j) for j in range(1, gram))), i)
 
     grams = F.slice(F.transform(w, hashed), 1, F.greatest(F.size(w) - gram + 1, F.lit(0)))
     df = df.withColumn("_grams", grams)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from corpus import ODD, documents  # the fixture is found by its name
 from motionlens.llm import contamination
 
@@ -57,3 +59,12 @@ def test_every_window_is_found(spark, documents):
 def test_empty_tables(spark, documents):
     check(spark, documents, [(1, "some words"), (2, None)], [])
     check(spark, documents, [], [(1, "some words")])
+
+
+def test_places_of_the_longest_texts_are_read_back(spark):
+    places = [0, (1 << 24) - 1, 1 << 24, (1 << 24) + 5, (1 << 31) - 20]
+    rows = spark.createDataFrame([(p, h) for p in places for h in (-(1 << 62) - 1, 1 << 61)], "place int, hash long")
+    gram = contamination.marked(F.col("hash"), F.col("place"))
+    there = contamination.around(gram, 13, F.array(F.lit("a")))
+    got = rows.select("place", "hash", there["place"].alias("read"), there["hash"].alias("kept")).collect()
+    assert all(r.read == r.place and r.kept == r.hash >> contamination.PLACE_BITS for r in got)
