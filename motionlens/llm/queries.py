@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motionlens.llm import contamination, grammar, language, licences, neighbours, packing, quality, secrets, simhash, toxicity
+from motionlens.llm import addresses, contamination, grammar, language, licences, neighbours, packing, quality, secrets, simhash, toxicity
 from motionlens.llm.samples import id_remainder
 from motionlens.sources.tables import new_run_dir, read_table
 
 
+# Sites that a crawl takes or leaves: (verdict, host, path).
+PAGE_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document packed into sequences of at most 4,096 tokens; one row per piece."""
     return packing.pack(read_table(spark, folder, "documents")).select(
@@ -99,3 +109,8 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = language.identify(docs, known_languages(docs))
     return found.select("doc_id", (id_remainder(5) == 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be taken, by the crawl's rules and by its aliases."""
+    return addresses.judge_pages(read_table(spark, folder, "pages"), PAGE_RULES)
