@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motionlens.functions.vectors import array_items, check_literal_size, nearest, squared_distance
+from motionlens.operators.many_kmeans import fit_many, silhouettes
 from motionlens.schema import CLUSTER, ROW_ID, SCALED
 
 ALGORITHMS = ("KMeans", "BisectingKMeans", "GaussianMixture")
 # Largest number of clusters whose statistics are folded into per-row expressions.
 MAX_CLUSTERS = 1000
+# Iterations and centre movement at which k-means has converged.
+CONVERGED = (300, 1e-9)
 
 
 def vectors(df: DataFrame, col: str = SCALED, out: str = "features_vec") -> DataFrame:
@@ -50,8 +53,11 @@ def estimator(algo: str, k: int, seed: int = 42, max_iter: int | None = None, to
 
 
 def fit(df: DataFrame, algo: str, k: int, seed: int = 42, restarts: int = 1, max_iter: int | None = None, tol: float | None = None):
-    """Fit one model; with restarts > 1, seeds seed..seed+restarts-1 and the lowest cost is kept."""
+    """Fit one model; with restarts > 1, seeds seed..seed+restarts-1 and the lowest cost is kept. K-means runs until
+    it has converged unless told otherwise."""
     data = vectors(df)
+    if algo == "KMeans":
+        max_iter, tol = max_iter or CONVERGED[0], tol or CONVERGED[1]
     best, best_cost = None, None
     for s in range(seed, seed + max(1, restarts)):
         model = estimator(algo, k, s, max_iter, tol).fit(data)
@@ -212,19 +218,28 @@ class SweepRun:
     fit_seconds: float
 
 
-def sweep(rows: DataFrame, algos: Sequence[str] = ALGORITHMS, ks: Sequence[int] = range(2, 16), seed: int = 42, parallel_fits: int = 8) -> list[SweepRun]:
+def sweep(rows: DataFrame, algos: Sequence[str] = ALGORITHMS, ks: Sequence[int] = range(2, 16), seed: int = 42, parallel_fits: int = 8, starts: int = 5) -> list[SweepRun]:
     """Fit every algorithm for every k on all rows and score each labelling of all rows by its squared-distance
-    silhouette and, where the algorithm defines one, its cost. Fits are independent distributed jobs; a few are
-    submitted at a time."""
+    silhouette and, where the algorithm defines one, its cost.
+
+    All k-means fits, each the best of several starts, share their passes over the rows. The others are independent
+    distributed jobs, of which a few are submitted at a time.
+    """
     rows = rows.select(ROW_ID, SCALED).persist()
+    t0 = time.time()
+    shared = fit_many(rows, ks, starts, seed) if "KMeans" in algos else {}
+    share = (time.time() - t0) / max(1, len(shared))
+    separation = silhouettes(rows, {k: f.centres for k, f in shared.items()})
 
     def one(spec):
         algo, k = spec
         t0 = time.time()
-        model = fit(rows, algo, k, seed)
-        secs = time.time() - t0
-        silhouette = silhouette_squared(predict(model, rows))
-        cost = training_cost(model) if algo != "GaussianMixture" else None
+        if algo == "KMeans":
+            silhouette, cost, secs = separation[k], shared[k].cost, share
+        else:
+            model = fit(rows, algo, k, seed)
+            secs = time.time() - t0
+            silhouette, cost = silhouette_squared(predict(model, rows)), training_cost(model) if algo != "GaussianMixture" else None
         return SweepRun(
             algo, k, None if silhouette is None else round(silhouette, 4), None if cost is None else round(float(cost), 2), "squared", secs
         )

@@ -1,29 +1,28 @@
 """Exact and approximate quantiles of many columns.
 
-Exact quantiles use linear interpolation at 0-based position p * (n - 1). They are found by narrowing, for
-all columns at once and in the same way at every size: a mergeable quantile sketch brackets each wanted
-position, an exact count confirms the bracket, and what is left of a column inside its bracket is bracketed
-again until it is small enough to sort. Two wide aggregates per round; a round leaves about one value in a
-thousand. Order statistics within groups are found by distributed histogram refinement. Hot values need no
-special care: a range whose minimum equals its maximum resolves at once.
+Exact quantiles use linear interpolation at 0-based position p * (n - 1). They are found by narrowing, for all
+columns at once and in the same way at every size: a mergeable quantile sketch brackets each wanted position, exact
+counts confirm the bracket, and the values inside it are bracketed again until they are few enough to sort. Columns are
+read as (column, value) pairs, so the plan stays small however many there are. Order statistics within groups are found
+by distributed histogram refinement. Hot values need no special care: those at the ends of a bracket are only counted.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Buckets per range and round of the refinement within groups.
 BUCKETS = 1024
 # A range holding at most this many values is finished by sorting those values.
 SMALL_RANGE = 4096
-# Positions a sketch can tell apart, and how far around the wanted one its bracket reaches.
+# Positions a sketch can tell apart, and the evenly spaced ones it is asked for.
 SKETCH = 10_000
-MARGIN = 4 / SKETCH
+GRID = 256
 
 
 def positions(n: int, p: float) -> tuple[int, int, float]:
@@ -40,72 +39,95 @@ def interpolate(lower: float, upper: float, lo: int, hi: int, pos: float) -> flo
     return (hi - pos) * lower + (pos - lo) * upper
 
 
-@dataclass
-class _Bracket:
-    """The value at a 0-based position of a column is among its `n` values lo..hi, which follow `below` smaller ones."""
+class _Span(NamedTuple):
+    """The values of column `column` between lo and hi, both left out; `below` values lie at lo or before it."""
 
-    column: str
-    position: int
+    column: int
     lo: float
     hi: float
     below: int
-    n: int
-
-    def values(self) -> Column:
-        return F.when(F.col(self.column).between(self.lo, self.hi), F.col(self.column).cast("double"))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], small: int = SMALL_RANGE) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each (non-null) column; None for an empty column.
+    """Exact interpolated quantiles of each column, nulls left out; None for an empty column.
 
-    `df` is read a few times, so pass a stored table.
+    `df` is read three times, and twice more for every factor of about 100 beyond a million rows, so pass a stored
+    table.
     """
-    whole = df.agg(*(f(c).alias(f"{c}_{i}") for c in columns for i, f in enumerate((F.count, F.min, F.max)))).first()
-    open_: dict[tuple[str, int], _Bracket] = {}
-    for c in columns:
-        n, lo, hi = (whole[f"{c}_{i}"] for i in range(3))
-        if n:
-            open_ |= {(c, k): _Bracket(c, k, float(lo), float(hi), 0, n) for p in probs for k in positions(n, p)[:2]}
-    found: dict[tuple[str, int], float] = {}
+    pairs = F.array(*(F.struct(F.lit(i).alias("column"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)))
+    values = df.select(F.inline(pairs)).where("v IS NOT NULL")
+    rulers = _rulers(values, [_Span(i, -math.inf, math.inf, 0) for i in range(len(columns))])
+    sizes = {s.column: r["n"] for s, r in rulers.items()}
+    # What is wanted of each column, as (column, quantile, position), and the span it lies in.
+    open_ = {(s.column, i, k): s for s in rulers for i, p in enumerate(probs) for k in positions(sizes[s.column], p)[:2]}
+    found: dict[tuple[int, int], float] = {}
     while open_:
-        found |= {k: b.lo for k, b in open_.items() if b.lo == b.hi}
-        ready = {k: b for k, b in open_.items() if b.n <= small and k not in found}
-        if ready:
-            row = df.agg(*(F.sort_array(F.collect_list(b.values())) for b in ready.values())).first()
-            found |= {k: v[b.position - b.below] for (k, b), v in zip(ready.items(), row)}
-        open_ = _narrowed(df, {k: b for k, b in open_.items() if k not in found})
+        large = {}
+        for (span, quantile, lo, hi), row in _counted(values, open_, rulers).items():
+            first, last = span.below + row["before"] + row["at_lo"], span.below + row["before"] + row["at_lo"] + row["inside"]
+            for c, i, k in [key for key, s in open_.items() if s == span and key[1] == quantile]:
+                if k < first - row["at_lo"]:
+                    large[c, i, k] = _Span(c, span.lo, lo, span.below)
+                elif k < first:
+                    found[c, k] = lo
+                elif k < last:
+                    large[c, i, k] = _Span(c, lo, hi, first)
+                elif k < last + row["at_hi"]:
+                    found[c, k] = hi
+                else:
+                    large[c, i, k] = _Span(c, hi, span.hi, last + row["at_hi"])
+        if not large:
+            break
+        rulers = _rulers(values, sorted(set(large.values())), small)
+        found |= {(c, k): rulers[s]["sorted"][k - s.below] for (c, _, k), s in large.items() if rulers[s]["n"] <= small}
+        open_ = {key: s for key, s in large.items() if rulers[s]["n"] > small}
     out: dict[str, list[float | None]] = {}
-    for c in columns:
-        n = whole[f"{c}_0"]
+    for c, name in enumerate(columns):
+        n = sizes.get(c, 0)
         ends = [positions(n, p)[:2] for p in probs] if n else []
-        out[c] = [interpolate(found[c, i], found[c, j], i, j, p * (n - 1)) for p, (i, j) in zip(probs, ends)] or [None] * len(probs)
+        out[name] = [interpolate(found[c, i], found[c, j], i, j, p * (n - 1)) for p, (i, j) in zip(probs, ends)] or [None] * len(probs)
     return out
 
 
-def _narrowed(df: DataFrame, open_: dict[tuple[str, int], _Bracket]) -> dict[tuple[str, int], _Bracket]:
-    """Each bracket cut at two values that the sketch puts around the position. Exact counts tell whether the position
-    is at one of these values or beside them, so every round leaves fewer values, hot ones included."""
-    if not open_:
-        return open_
-    shares = [(b.position - b.below) / b.n for b in open_.values()]
-    ends = [[max(0.0, s - MARGIN), min(1.0, s + 1 / b.n + MARGIN)] for s, b in zip(shares, open_.values())]
-    bounds = df.agg(*(F.percentile_approx(b.values(), e, SKETCH) for b, e in zip(open_.values(), ends))).first()
-    parts = []
-    for b, (lo, hi) in zip(open_.values(), bounds):
-        v = b.values()
-        for inside in (v < lo, v == lo, (v > lo) & (v < hi), (v == hi) & (v > lo), v > hi):
-            kept = F.when(inside, v)
-            parts.append(F.struct(F.count(kept).alias("n"), F.min(kept).alias("lo"), F.max(kept).alias("hi")))
-    row = df.agg(*parts).first()
-    out = {}
-    for i, (k, b) in enumerate(open_.items()):
-        below = b.below
-        for cell in row[5 * i : 5 * i + 5]:
-            if b.position < below + cell["n"]:
-                out[k] = _Bracket(b.column, b.position, cell["lo"], cell["hi"], below, cell["n"])
-                break
-            below += cell["n"]
-    return out
+def _within(values: DataFrame, spans: Sequence[tuple], names: str) -> DataFrame:
+    """The values of each span, beside the span's number `s`. There are a few spans per column."""
+    table = values.sparkSession.createDataFrame([(i, *map(_plain, s)) for i, s in enumerate(spans)], f"s int, {names}")
+    return values.join(F.broadcast(table), "column").where("v > from AND v < to")
+
+
+def _plain(x: float) -> float | int:
+    return x if isinstance(x, int) else float(x)
+
+
+def _rulers(values: DataFrame, spans: Sequence[_Span], small: int = 0) -> dict[_Span, Row]:
+    """Per span: its size, and evenly spaced quantiles of it from a sketch; or all values in order, if they are few."""
+    inside = _within(values, spans, "column int, from double, to double, below long")
+    sizes = {r["s"]: r["n"] for r in inside.groupBy("s").agg(F.count("*").alias("n")).collect()} if small else {}
+    few = [i for i, n in sizes.items() if n <= small]
+    marks = F.percentile_approx("v", [i / GRID for i in range(GRID + 1)], SKETCH).alias("marks")
+    found = {}
+    if few:
+        rows = inside.where(F.col("s").isin(few)).groupBy("s").agg(F.count("*").alias("n"), F.sort_array(F.collect_list("v")).alias("sorted")).collect()
+        found |= {spans[r["s"]]: r for r in rows}
+    if len(few) < len(spans):
+        rows = inside.where(~F.col("s").isin(few)).groupBy("s").agg(F.count("*").alias("n"), F.min("v").alias("least"), F.max("v").alias("most"), marks).collect()
+        found |= {spans[r["s"]]: r for r in rows}
+    return found
+
+
+def _counted(values: DataFrame, open_: Mapping[tuple[int, int, int], _Span], rulers: Mapping[_Span, Row]) -> dict[tuple[_Span, int, float, float], Row]:
+    """For each quantile, two values of its span that the sketch puts around it, and how many values of the span lie
+    before, at and between them. The counts are exact, so a bracket that missed does no harm."""
+    brackets = []
+    for span, quantile in sorted({(s, i) for (_, i, _), s in open_.items()}):
+        ruler = rulers[span]
+        shares = [(k - span.below) / ruler["n"] * GRID for (_, i, k), s in open_.items() if (s, i) == (span, quantile)]
+        first, last = math.floor(min(shares)) - 1, math.ceil(max(shares)) + 2
+        brackets.append((span, quantile, ruler["marks"][first] if first > 0 else ruler["least"], ruler["marks"][last] if last < GRID else ruler["most"]))
+    inside = _within(values, [(*s[:3], lo, hi) for s, _, lo, hi in brackets], "column int, from double, to double, lo double, hi double")
+    counts = {"before": "v < lo", "at_lo": "v = lo", "inside": "v > lo AND v < hi", "at_hi": "v = hi AND hi > lo"}
+    rows = inside.groupBy("s").agg(*(F.count_if(F.expr(c)).alias(name) for name, c in counts.items())).collect()
+    return {brackets[r["s"]]: r for r in rows}
 
 
 def select_ranks(long: DataFrame, wanted: Mapping, buckets: int = BUCKETS, small: int = SMALL_RANGE) -> dict:

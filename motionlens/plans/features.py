@@ -78,8 +78,11 @@ def build(spark: SparkSession, folder: str, method: str = "exact", run: Run | No
 
 
 def build_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean readings clipped to their IQR fences, with magnitudes and the scaled feature array."""
-    return build(spark, folder).features
+    """Clean readings clipped to their IQR fences, with magnitudes and the scaled feature array. The checked table and
+    the fitted preprocessing replace those that later jobs find."""
+    result = build(spark, folder)
+    result.run.publish("features", "preprocessing")
+    return result.features
 
 
 def iqr_bounds(spark: SparkSession, folder: str) -> DataFrame:

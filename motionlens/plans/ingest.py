@@ -102,7 +102,9 @@ def clean_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest(spark: SparkSession, folder: str, minimum_rows: int = DEFAULT_MINIMUM_ROWS, run: Run | None = None) -> DataFrame:
     """The ingest job: validate, type, profile nulls, deduplicate, drop incomplete rows, check the
-    count, report the activity mix, and overwrite the raw stage table. Returns the stored table."""
+    count, report the activity mix, and replace the raw stage table. Returns the stored table.
+
+    The new table is published only after its count check; until then, and if it fails, readers keep the old one."""
     run = run or Run(spark, folder, "ingest")
     raw = {CURRENT_TABLE: run.table(CURRENT_TABLE), LEGACY_TABLE: run.table(LEGACY_TABLE)}
     extras = quality.require_columns(raw)
@@ -116,6 +118,7 @@ def ingest(spark: SparkSession, folder: str, minimum_rows: int = DEFAULT_MINIMUM
     stored = run.store(clean, "raw")
     quality.require_row_count(stored, minimum_rows)
     run.report(profiling.label_distribution(stored), "label_distribution")
+    run.publish("raw")
     return stored
 
 

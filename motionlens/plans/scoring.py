@@ -107,15 +107,16 @@ def score_table(df: DataFrame, model: StoredModel, threshold: float | None = Non
     return scoring.score(ok, model, threshold), rejected
 
 
-def score_readings(spark: SparkSession, folder: str, model_id: int | None = None, threshold: float | None = None) -> DataFrame:
+def score_readings(spark: SparkSession, folder: str, model_id: int | None = None, threshold: float | None = None, models: str | None = None) -> DataFrame:
     """Every scorable landed reading scored against a stored model (default: the active one); readings with a
-    missing or non-finite channel are written to the run's rejects table."""
-    return score_run(Run(spark, folder, "scoring"), model_id, threshold)[0]
+    missing or non-finite channel are written to the run's rejects table. `models` names a folder with other model
+    tables than the landed ones, such as those that a retraining has published."""
+    return score_run(Run(spark, folder, "scoring"), model_id, threshold, models)[0]
 
 
-def score_run(run: Run, model_id: int | None = None, threshold: float | None = None) -> tuple[DataFrame, DataFrame]:
+def score_run(run: Run, model_id: int | None = None, threshold: float | None = None, models: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(scored readings, stored rejects). The deduplicated readings are stored once for both."""
-    model = pick_model(load_models(run.spark, run.folder), model_id)
+    model = pick_model(load_models(run.spark, models or run.folder), model_id)
     readings = run.store(readings_to_score(run.table("sensor_readings")), "readings")
     scored, rejected = score_table(readings, model, threshold)
     return scored, run.store(rejected, "rejects")

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from motionlens.sources.published import Published
 from motionlens.sources.tables import new_run_dir, read_table
 
 log = logging.getLogger("motionlens")
@@ -42,6 +43,11 @@ class Run:
         """A stage table that this run has stored."""
         return self.spark.read.parquet(self.path(name))
 
+    def publish(self, *names: str) -> None:
+        """Make finished stage tables or models of this run what later jobs find under their names."""
+        for name in names:
+            Published(self.spark, self.folder).publish(name, self.path(name))
+
     def report(self, df: DataFrame, name: str) -> DataFrame:
         """Store a report table of this run and log its size and place."""
         stored = self.store(df, f"reports/{name}")
