@@ -8,6 +8,8 @@ so the same plan scores a table or a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,16 +64,18 @@ def score_raw(df: DataFrame, model: StoredModel) -> DataFrame:
     return with_model_distances(df, model).withColumns(distance_summary(model))
 
 
-def score(df: DataFrame, model: StoredModel, threshold: float | None = None) -> DataFrame:
+def score(df: DataFrame, model: StoredModel, threshold: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Scored readings as served: cluster, score at 4 decimals, flag, rounded distances and magnitudes.
 
-    The flag compares the unrounded ratio with `threshold` (default the model's combined threshold).
+    The flag compares the unrounded ratio with `threshold` (default the model's combined threshold). `keep` names
+    further columns of `df` to pass on.
     """
     thr = model.combined_threshold if threshold is None else threshold
     ids = model.cluster_ids()
     scored = score_raw(df, model)
     return scored.select(
         ROW_ID,
+        *keep,
         F.lit(int(model.model_id)).cast("bigint").alias("model_id"),
         F.col("cluster").cast("int").alias(CLUSTER),
         F.round(F.col("ratio"), 4).alias("anomaly_score"),
