@@ -99,12 +99,12 @@ def activity_agreement(spark: SparkSession, folder: str) -> DataFrame:
         labelled = clustering.assign_nearest(labelled, clusters.scaled_centres(m, scaler.ranges()), out=f"m{m.model_id}")
     named = F.explode(F.array(*(F.struct(F.lit(m.model_id).cast("bigint").alias("model_id"), F.col(f"m{m.model_id}").alias(CLUSTER)) for m in models)))
     cells = labelled.select(LABEL, named.alias("c")).groupBy("c.model_id", f"c.{CLUSTER}", LABEL).agg(F.count("*").alias("n"))
-    pairs = lambda n: F.sum(n * (n - 1) / 2)
+    pairs = lambda n: F.sum(n.cast("double") * (n - 1) / 2)  # in doubles: whole numbers would overflow
     n = F.col("n")
     by_cluster = cells.groupBy("model_id", CLUSTER).agg(F.sum("n").alias("n"), F.max("n").alias("top"), pairs(n).alias("both"))
     by_activity = cells.groupBy("model_id", LABEL).agg(F.sum("n").alias("n")).groupBy("model_id").agg(pairs(n).alias("b"))
     found = by_cluster.groupBy("model_id").agg(F.sum("n").alias("readings"), F.sum("top").alias("top"), F.sum("both").alias("s"), pairs(n).alias("a"))
-    found = found.join(by_activity, "model_id").withColumn("all", F.col("readings") * (F.col("readings") - 1) / 2)
+    found = found.join(by_activity, "model_id").withColumn("all", F.col("readings").cast("double") * (F.col("readings") - 1) / 2)
     chance = F.try_divide(F.col("a") * F.col("b"), F.col("all"))
     rand = F.coalesce(F.try_divide(F.col("s") - chance, (F.col("a") + F.col("b")) / 2 - chance), F.lit(1.0))
     return found.select("model_id", "readings", (F.col("top") / F.col("readings")).alias("purity"), rand.alias("adjusted_rand"))

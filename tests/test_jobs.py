@@ -15,6 +15,7 @@ from conftest import assert_matches, duck, folder
 from motionlens.plans import analysis, anomalies, ensemble, features, monitoring, profile, scoring, segments
 from motionlens.plans.stages import Run
 from motionlens.sources import artifacts
+from motionlens.sources.published import Published
 
 LOAD = """
 import sys
@@ -168,3 +169,14 @@ def test_new_readings_are_scored_against_history(spark):
     rows = ensemble.score_with_ensemble(spark, f).collect()
     raw = spark.read.parquet(f"{f}/sensor_readings.parquet").where("recorded_at >= '2026-06-01'")
     assert 0 < len(rows) <= raw.select("reading_id").distinct().count() and len({r["row_id"] for r in rows}) == len(rows)
+
+
+def test_new_readings_are_put_on_the_saved_scale(spark):
+    f = folder("sf0.001")
+    known = {r["row_id"]: r for r in anomalies.normalize_scores(spark, f).collect()}
+    scores = [r["lof_score"] for r in known.values()]
+    assert all(r["lof_norm"] == pytest.approx((r["lof_score"] - min(scores)) / (max(scores) - min(scores) + 1e-9)) for r in known.values())
+    new = features.ingest.clean_readings(spark, f).where("row_id % 50 = 0").selectExpr("* except (al_x)", "al_x + 1 AS al_x")
+    found = ensemble.lof_with_saved(spark, Published(spark, f).path("lof_model"), new).collect()
+    assert len(found) == new.count() > 0
+    assert all(r["lof_norm"] == pytest.approx((r["lof_score"] - min(scores)) / (max(scores) - min(scores) + 1e-9)) for r in found)
