@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from motionlens.llm.stages import Scratch
 
-SAMPLE = 8_192  # vectors to learn the parts from
-PART_ROWS = 1_024  # wanted vectors per part, while the sample can tell so many parts apart
-MAX_PARTS = 128
+SAMPLE = 8_192  # vectors to learn the parts from, or SAMPLE_PER_PART for each part if that is more
+SAMPLE_PER_PART = 64
+PART_ROWS = 1_024  # wanted vectors per part
+MIN_PARTS, MAX_PARTS = 16, 1_024  # a larger table has larger parts, which are cut into pieces
 HIDDEN = 128
 RECALL = 0.94  # wanted on held-out vectors of the sample
 CELL_ROWS = 32_768  # vectors that one task call holds: several parts, or a piece of a large one
@@ -151,8 +152,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
     distinct = scratch.store(distinct)
     asked = rows.where("asks").select("key", "key2", "vec_id").distinct()
 
-    parts = max(1, min(MAX_PARTS, distinct.count() // PART_ROWS))
-    sample = distinct.select("v", "key").orderBy("key").limit(SAMPLE).toArrow()["v"].combine_chunks()
+    n = distinct.count()
+    parts = max(MIN_PARTS, min(MAX_PARTS, n // PART_ROWS)) if n >= MIN_PARTS * (k + 1) else 1  # fewer are all neighbours
+    sample = distinct.select("v", "key").orderBy("key").limit(max(SAMPLE, SAMPLE_PER_PART * parts)).toArrow()["v"].combine_chunks()
     router, visits = learn(sample.flatten().to_numpy().reshape(len(sample), -1), parts, k)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 
