@@ -21,6 +21,7 @@ from motionlens.llm.text import Block, map_texts
 ORDER = 3
 SAMPLE_PER_LANGUAGE = 400
 UNDETERMINED = "und"
+STEP = 1 << 21  # bytes whose code lengths are looked up at once
 IS_LETTER = np.asarray([b < 128 and chr(b).isalpha() for b in range(256)])
 
 
@@ -121,9 +122,13 @@ class Model:
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits per text and language."""
         grams, ends = _grams(texts)
-        sums = np.zeros((len(grams) + 1, len(self.languages)))
-        np.cumsum(self.costs(grams), axis=0, out=sums[1:])
-        return np.diff(sums[ends], axis=0, prepend=0)
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(grams), STEP):  # lengths add up, so a long text needs no more memory than a step
+            part = self.costs(grams[at : at + STEP])
+            sums = np.zeros((len(part) + 1, len(self.languages)))
+            np.cumsum(part, axis=0, out=sums[1:])
+            total += np.diff(sums[np.clip(ends - at, 0, len(part))], axis=0, prepend=0)
+        return total
 
 
 def has_letter(block: Block) -> np.ndarray:

@@ -58,17 +58,28 @@ def near_places(text: str, phrase: str, edits: int) -> dict[int, tuple[int, int]
     return found
 
 
+class WordCount:
+    """The number of words before places in a text of words between single spaces, asked for in rising order, so
+    that the text is counted through once however many places there are."""
+
+    def __init__(self, text: bytes | str):
+        self.text, self.space = text, b" " if isinstance(text, bytes) else " "
+        self.at = self.words = 0
+
+    def before(self, place: int) -> int:
+        self.words += self.text.count(self.space, self.at, place)
+        self.at = place
+        return self.words
+
+
 def notices(text: bytes) -> tuple[int, list[tuple[str, int, int, int, int]]]:
     """The number of words, and (label, first word, words, edits, phrase length) of every notice in order."""
     words = text.translate(FOLD).split()
     plain = b" %b " % b" ".join(words)
     out = []
     for label, phrase in BASE.items():
-        wanted = f" {phrase} ".encode()
-        at = plain.find(wanted)
-        while at >= 0:
-            out.append((label, plain.count(b" ", 0, at), phrase.count(" ") + 1, 0, len(phrase)))
-            at = plain.find(wanted, at + 1)
+        count = WordCount(plain)
+        out += [(label, count.before(at), phrase.count(" ") + 1, 0, len(phrase)) for at in _all(plain, f" {phrase} ".encode())]
     spelt = None
     for label, phrase in [*BASE.items(), *MORE.items()]:
         edits = len(phrase) // CHARS_PER_EDIT
@@ -79,11 +90,12 @@ def notices(text: bytes) -> tuple[int, list[tuple[str, int, int, int, int]]]:
         found = near_places(spelt, phrase, edits)
         for wanted in exact:
             found |= {at + 1: (at + len(wanted) - 1, 0) for at in _all(spelt, wanted)}
-        out += [(label, spelt.count(" ", 0, a) - 1, spelt.count(" ", a, b) + 1, e, len(phrase)) for a, (b, e) in found.items()]
+        count = WordCount(spelt)
+        out += [(label, count.before(a) - 1, spelt.count(" ", a, b) + 1, e, len(phrase)) for a, (b, e) in sorted(found.items())]
     return len(words), sorted(out, key=lambda n: (n[1], n[0]))
 
 
-def _all(text: str, wanted: str) -> Iterator[int]:
+def _all(text: bytes | str, wanted: bytes | str) -> Iterator[int]:
     at = text.find(wanted)
     while at >= 0:
         yield at

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motionlens.llm.samples import labelled_texts, sigmoid
-from motionlens.llm.text import Block, map_texts, mix, runs, span_hashes, table_blocks
+from motionlens.llm.text import Block, is_long, map_texts, mix, pieces, runs, span_hashes, table_blocks
 
 BITS = 18
 SAMPLE_PER_LABEL = 3_000
@@ -83,11 +83,26 @@ def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.where(np.abs(z) <= L1, 0.0, -(z - np.sign(z) * L1) / ((BETA + np.sqrt(n)) / ALPHA + L2))
 
 
-def score_block(block: Block, weights: np.ndarray, bias: float) -> np.ndarray:
+CONTEXT = 4  # a word's symbol looks three places back, and its pair holds the symbol before it
+
+
+def _totals(block: Block, weights: np.ndarray) -> np.ndarray:
+    """The summed weight and the number of each document's features."""
+    if is_long(block):
+        return sum(_totals_at_once(both, weights) - _totals_at_once(before, weights) for before, both in pieces(block, CLASSES, CONTEXT))
+    return _totals_at_once(block, weights)
+
+
+def _totals_at_once(block: Block, weights: np.ndarray) -> np.ndarray:
     index, ends = features(block)
     sums = np.concatenate([[0.0], np.cumsum(weights[index])])
     starts = np.concatenate([[0], ends[:-1]])
-    return sigmoid(SCALE * (sums[ends] - sums[starts]) / np.maximum(1, ends - starts) + bias)
+    return np.stack([sums[ends] - sums[starts], ends - starts])
+
+
+def score_block(block: Block, weights: np.ndarray, bias: float) -> np.ndarray:
+    total, count = _totals(block, weights)
+    return sigmoid(SCALE * total / np.maximum(1, count) + bias)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -95,7 +110,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PE
 
     `labels` (doc_id, label 0/1) names the documents to learn from; at most `per_label` of each label are used.
     Null, empty and wordless texts get the bias alone; without labels every score is 0.5; repeated rows each get
-    the same score.
+    the same score. Texts of many megabytes are worked through in pieces, with the same result.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_texts(docs, labels, per_label)))
 

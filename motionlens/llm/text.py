@@ -67,6 +67,31 @@ def cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def pieces(block: Block, classes: np.ndarray, back: int = 0) -> Iterator[tuple[Block, Block]]:
+    """A block of one long text in pieces of about BLOCK_BYTES, so that work on it needs little memory.
+
+    Texts are cut only between runs of one byte class. Each piece comes twice: its `back` last runs before it alone,
+    and these with the piece itself. What the second gives beyond the first is the piece's own part of a sum over
+    the text. Bytes beyond ASCII must share one class, so that no character is cut.
+    """
+    kinds = classes[block.data]
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    wanted = np.searchsorted(edges, np.arange(BLOCK_BYTES, len(kinds), BLOCK_BYTES))
+    stops = np.unique([*edges[wanted[wanted < len(edges)]], len(kinds)])
+    part = lambda a, b: Block(block.ids, pa.array([block.data[a:b].tobytes()], pa.large_binary()))
+    first = start = 0
+    for stop in stops.tolist():
+        yield part(first, start), part(first, stop)
+        words, _ = runs(kinds[first:stop], np.asarray([0, stop - first]))
+        first += int(words[-back]) if 0 < back <= len(words) else 0 if back else stop - first
+        start = stop
+
+
+def is_long(block: Block) -> bool:
+    """Whether the block is a single text beyond the usual size of a block."""
+    return len(block) == 1 and len(block.data) > BLOCK_BYTES
+
+
 def table_blocks(table: pa.Table) -> Iterator[Block]:
     """The same for a small table on the driver; the first column takes the place of the ids."""
     return blocks(iter(table.combine_chunks().to_batches()))

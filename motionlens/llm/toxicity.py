@@ -2,7 +2,8 @@
 
 A word is the bag of its character n-grams. Their embeddings are averaged and fed to a linear softmax; both are
 trained together, so a misspelt or inflected insult that was never seen lies near those that share its
-n-grams. A document is judged by its most toxic words, so a long clean text does not hide one passage.
+n-grams. A document is judged by the averaged embeddings of its most toxic hundredth of words: a toxic passage is not
+hidden by clean text around it, and one odd word in a long clean text does not condemn it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from motionlens.llm.samples import labelled_texts, sigmoid
-from motionlens.llm.text import MULTIPLIER, Block, _powers, map_texts, runs, span_hashes, table_blocks
+from motionlens.llm.text import MULTIPLIER, Block, _powers, is_long, map_texts, pieces, runs, span_hashes, table_blocks
 
 BITS = 18
 SIZES = (3, 4, 5, 6)
@@ -23,7 +24,7 @@ SAMPLE_PER_LABEL = 2_000
 STEPS = 40
 RATE = 0.1
 SLOW = 1.0  # keeps n-grams with little evidence near their start
-TOP = 1  # a document is judged by so many of its words
+SHARE = 0.01  # a document is judged by this part of its words, at least by one
 
 #: Word bytes as they are (ASCII letters in lower case), all others as one boundary byte.
 FOLD = np.asarray([b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
@@ -131,7 +132,7 @@ def fit(texts: pa.Table, seed: int = 7) -> tuple[np.ndarray, float, float]:
     table = np.zeros(1 << BITS, np.float32)
     table[used] = (softmax[1] - softmax[0]) @ embedding
 
-    top = np.concatenate([_top_words(Words(block), table) for block in table_blocks(texts)])
+    top = np.concatenate([_top_words(block, table) for block in table_blocks(texts)])
     scale, shift = 1.0, 0.0
     centre, width = top.mean(), top.std() + 1e-9
     x = (top - centre) / width
@@ -142,18 +143,29 @@ def fit(texts: pa.Table, seed: int = 7) -> tuple[np.ndarray, float, float]:
     return table, scale / width, shift - scale * centre / width
 
 
-def _top_words(words: Words, table: np.ndarray) -> np.ndarray:
-    """The mean log-odds of each document's TOP most toxic words; missing words count as 0."""
-    value = words.means(table)
-    document = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+def _word_values(block: Block, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The log-odds of all words back to back, and their number per document."""
+    if is_long(block):
+        value = np.concatenate([Words(piece).means(table) for _, piece in pieces(block, (FOLD != 32).astype(np.uint8))])
+        return value, np.asarray([len(value)])
+    words = Words(block)
+    return words.means(table), np.diff(words.bounds)
+
+
+def _top_words(block: Block, table: np.ndarray) -> np.ndarray:
+    """The mean log-odds of each document's most toxic words; 0 without words. As the softmax is linear, this is its
+    verdict on their averaged embeddings."""
+    value, count = _word_values(block, table)
+    document = np.repeat(np.arange(len(count)), count)
     order = np.lexsort((-value, document))
-    rank = np.arange(len(value)) - words.bounds[:-1][document]
-    kept = rank < TOP
-    return np.bincount(document[kept], value[order][kept], len(words.bounds) - 1) / TOP
+    rank = np.arange(len(value)) - (np.cumsum(count) - count)[document]
+    wanted = np.ceil(SHARE * count)
+    kept = rank < wanted[document]
+    return np.bincount(document[kept], value[order][kept], len(count)) / np.maximum(1, wanted)
 
 
 def score_block(block: Block, table: np.ndarray, scale: float, shift: float) -> np.ndarray:
-    return sigmoid(scale * _top_words(Words(block), table) + shift)
+    return sigmoid(scale * _top_words(block, table) + shift)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
@@ -161,7 +173,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
 
     `labels` (doc_id, label 0/1) names the documents to learn from; at most `per_label` of each label are used.
     Null, empty and wordless texts are scored as having no toxic word; without labels every score is 0.5; repeated
-    rows each get the same score.
+    rows each get the same score. Texts of many megabytes are worked through in pieces, with the same result.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_texts(docs, labels, per_label)))
 
