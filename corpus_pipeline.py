@@ -47,9 +47,10 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret in the texts by a mark; no document is dropped."""
-    found = secrets.find_secrets(docs, over=map_rows)
-    text = secrets.redacted(F.col("row.text"), F.col("spans"))
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType if "n_chars" in docs.columns else "long")}
+    found = secrets.find_secrets(docs, over=map_rows).select("row", secrets.redacted(F.col("row.text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
     return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
