@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +124,13 @@ def score_run(run: Run, model_id: int | None = None, threshold: float | None = N
     return scored, run.store(rejected, "rejects")
 
 
-def ratios(spark: SparkSession, folder: str, model: StoredModel, clean: DataFrame | None = None) -> DataFrame:
-    """Clean readings with nearest cluster, nearest distance and unrounded distance ratio."""
+def ratios(spark: SparkSession, folder: str, model: StoredModel, clean: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean readings with nearest cluster, nearest distance and unrounded distance ratio; `keep` names further
+    columns to carry along."""
     clean = ingest.clean_readings(spark, folder) if clean is None else clean
-    scored = scoring.score_raw(clean.select(ROW_ID, LABEL, SUBJECT, *CHANNELS), model)
+    scored = scoring.score_raw(clean.select(ROW_ID, LABEL, SUBJECT, *keep, *CHANNELS), model)
     return scored.select(
-        ROW_ID, LABEL, SUBJECT, F.col("cluster").cast("int").alias(CLUSTER), F.col("ratio").alias("anomaly_score"), "d_min"
+        ROW_ID, LABEL, SUBJECT, F.col("cluster").cast("int").alias(CLUSTER), F.col("ratio").alias("anomaly_score"), "d_min", *keep
     )
 
 
@@ -136,15 +139,15 @@ def ratio_threshold(scored: DataFrame, p: float = 0.95) -> float:
 
 
 def flagged(
-    spark: SparkSession, folder: str, model_id: int | None = None, run: Run | None = None, clean: DataFrame | None = None
+    spark: SparkSession, folder: str, model_id: int | None = None, run: Run | None = None, clean: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, float, StoredModel]:
     """Clean readings scored by the distance-ratio rule and flagged strictly above the ratio's 95th
     percentile; stored once in the run folder, since several reports read it."""
     run = run or Run(spark, folder, "anomalies")
     model = pick_model(load_models(spark, folder), model_id)
-    scored = run.store(ratios(spark, folder, model, clean), "ratios")
+    scored = run.store(ratios(spark, folder, model, clean, keep), "ratios")
     thr = ratio_threshold(scored)
-    out = scored.select(ROW_ID, LABEL, SUBJECT, CLUSTER, "anomaly_score", (F.col("anomaly_score") > F.lit(thr)).alias("is_anomaly"))
+    out = scored.select(ROW_ID, LABEL, SUBJECT, CLUSTER, "anomaly_score", (F.col("anomaly_score") > F.lit(thr)).alias("is_anomaly"), *keep)
     return run.store(out, "flagged"), thr, model
 
 
