@@ -8,7 +8,7 @@ for the wanted recall, and ranks what lies there by exact inner products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,26 @@ HIDDEN = 128
 RECALL = 0.94  # wanted on held-out vectors of the sample
 CELL_ROWS = 32_768  # vectors that one task call holds: several parts, or a piece of a large one
 CELL_VISITS = 65_536  # visits of queries to these parts that it answers
-
-
-def sample_graph(x: np.ndarray, k: int) -> np.ndarray:
-    """Each row's k rows of largest inner product, itself excluded."""
-    k = min(k, len(x) - 1)
-    out = np.zeros((len(x), k), np.int64)
-    for i in range(0, len(x), 1024):
-        s = x[i : i + 1024] @ x.T
-        s[np.arange(len(s)), np.arange(i, i + len(s))] = -np.inf
-        out[i : i + 1024] = np.argpartition(-s, k - 1, axis=1)[:, :k]
+BLOCK_CELLS = 2_097_152  # cells of a matrix that learning holds at a time, whatever the sample and the parts
+
+
+def _blocks(n: int, columns: int) -> Iterator[slice]:
+    """Ranges of n rows whose matrix with so many columns has at most BLOCK_CELLS cells."""
+    step = max(1, BLOCK_CELLS // max(1, columns))
+    return (slice(i, min(i + step, n)) for i in range(0, n, step))
+
+
+def sample_graph(x: np.ndarray, k: int, of: np.ndarray | None = None) -> np.ndarray:
+    """Each row's k rows of largest inner product, itself excluded; with `of`, the same for those rows, which are not
+    in x."""
+    k = min(k, len(x) - (of is None))
+    rows = x if of is None else of
+    out = np.zeros((len(rows), k), np.int64)
+    for at in _blocks(len(rows), len(x)):
+        s = rows[at] @ x.T
+        if of is None:
+            s[np.arange(len(s)), np.arange(at.start, at.stop)] = -np.inf
+        out[at] = np.argpartition(np.negative(s, out=s), k - 1, axis=1)[:, :k]
     return out
 
 
@@ -43,28 +53,39 @@ def balanced_parts(x: np.ndarray, graph: np.ndarray, parts: int, rng: np.random.
     room, those with most to gain first."""
     room = int(np.ceil(1.1 * len(x) / parts))
     centres = x[rng.choice(len(x), parts, replace=False)]
-    part = _fill(x @ centres.T, room)
+    part = _fill(lambda rows: x[rows] @ centres.T, len(x), parts, room)
+    here, there = np.repeat(np.arange(len(x)), graph.shape[1]), graph.ravel()
+    ends, others = np.concatenate([here, there]), np.concatenate([there, here])
+    others, degree = others[np.argsort(ends, kind="stable")], np.bincount(ends, minlength=len(x))
+    first = np.cumsum(degree) - degree
+
+    def votes(rows: np.ndarray) -> np.ndarray:
+        n = degree[rows]
+        edges = np.arange(n.sum()) + np.repeat(first[rows] - (np.cumsum(n) - n), n)
+        cells = np.repeat(np.arange(len(rows)), n) * parts + part[others[edges]]
+        found = np.bincount(cells, minlength=len(rows) * parts).reshape(-1, parts).astype(np.float64)
+        found[np.arange(len(rows)), part[rows]] += 0.5
+        return found
+
     for _ in range(rounds):
-        votes = np.zeros((len(x), parts), np.float32)
-        np.add.at(votes, (np.repeat(np.arange(len(x)), graph.shape[1]), part[graph].ravel()), 1)
-        np.add.at(votes, (graph.ravel(), np.repeat(part, graph.shape[1])), 1)
-        votes[np.arange(len(x)), part] += 0.5
-        moved = _fill(votes, room)
+        moved = _fill(votes, len(x), parts, room)
         if (moved == part).all():
             break
         part = moved
     return part
 
 
-def _fill(liking: np.ndarray, room: int) -> np.ndarray:
-    """Give each row the part it likes best that still has room; the most decided rows choose first."""
-    part = np.full(len(liking), -1)
-    free = np.full(liking.shape[1], room)
-    liking = liking.astype(np.float64)
+def _fill(liking: Callable[[np.ndarray], np.ndarray], n: int, parts: int, room: int) -> np.ndarray:
+    """Give each of n rows the part it likes best that still has room; the most decided rows choose first. `liking`
+    tells how much some rows like every part, and is asked for a block of rows at a time."""
+    part = np.full(n, -1)
+    free = np.full(parts, room)
     while (left := np.flatnonzero(part < 0)).size:
-        open_ = np.where(free > 0, liking[left], -np.inf)
-        best = open_.argmax(axis=1)
-        order = np.lexsort((-open_[np.arange(len(left)), best], best))
+        best, most = np.zeros(len(left), np.int64), np.zeros(len(left))
+        for at in _blocks(len(left), parts):
+            open_ = np.where(free > 0, liking(left[at]), -np.inf)
+            best[at], most[at] = open_.argmax(axis=1), open_.max(axis=1)
+        order = np.lexsort((-most, best))
         rank = np.arange(len(left)) - np.searchsorted(best[order], best[order])
         taken = order[rank < free[best[order]]]
         part[left[taken]] = best[taken]
@@ -75,15 +96,15 @@ def _fill(liking: np.ndarray, room: int) -> np.ndarray:
 class Router:
     """The classifier: one hidden layer, trained on the parts of a vector's neighbours."""
 
-    def __init__(self, x: np.ndarray, target: np.ndarray, rng: np.random.Generator, epochs: int = 30):
-        d, parts = x.shape[1], target.shape[1]
+    def __init__(self, x: np.ndarray, target: Callable[[np.ndarray], np.ndarray], parts: int, rng: np.random.Generator, epochs: int = 30):
+        d = x.shape[1]
         self.scale = float(1 / (np.linalg.norm(x, axis=1).mean() + 1e-12))
         self.w = [rng.normal(0, np.sqrt(2 / d), (d, HIDDEN)), np.zeros(HIDDEN), rng.normal(0, 0.05, (HIDDEN, parts)), np.zeros(parts)]
         mean, square, t = [np.zeros_like(w) for w in self.w], [np.zeros_like(w) for w in self.w], 0
         for _ in range(epochs):
             order = rng.permutation(len(x))
             for i in range(0, len(x), 256):
-                a, y = x[order[i : i + 256]] * self.scale * 4, target[order[i : i + 256]]
+                a, y = x[order[i : i + 256]] * self.scale * 4, target(order[i : i + 256])
                 h = np.maximum(0, a @ self.w[0] + self.w[1])
                 g = (_softmax(h @ self.w[2] + self.w[3]) - y) / len(a)
                 back = (g @ self.w[2].T) * (h > 0)
@@ -95,8 +116,11 @@ class Router:
 
     def ranked(self, x: np.ndarray, n: int) -> np.ndarray:
         """The n most probable parts of each row, most probable first."""
-        h = np.maximum(0, x * self.scale * 4 @ self.w[0] + self.w[1])
-        return np.argsort(-(h @ self.w[2] + self.w[3]), axis=1, kind="stable")[:, :n]
+        out = np.zeros((len(x), min(n, len(self.w[3]))), np.int32)
+        for at in _blocks(len(x), len(self.w[3])):
+            h = np.maximum(0, x[at] * self.scale * 4 @ self.w[0] + self.w[1])
+            out[at] = np.argsort(-(h @ self.w[2] + self.w[3]), axis=1, kind="stable")[:, :n]
+        return out
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -113,13 +137,21 @@ def learn(x: np.ndarray, parts: int, k: int, seed: int = 7) -> tuple[Router | No
     fit, held = x[: len(x) * 7 // 8], x[len(x) * 7 // 8 :]
     graph = sample_graph(fit, k)
     part = balanced_parts(fit, graph, parts, rng)
-    target = np.zeros((len(fit), parts))
-    np.add.at(target, (np.repeat(np.arange(len(fit)), graph.shape[1]), part[graph].ravel()), 1 / graph.shape[1])
-    target = 0.5 * target + 0.5 * np.eye(parts)[part]
-    router = Router(fit, target, rng)
+
+    def target(rows: np.ndarray) -> np.ndarray:
+        """Half of a row's weight on its own part, half spread over those of its neighbours."""
+        cells = np.repeat(np.arange(len(rows)), graph.shape[1]) * parts + part[graph[rows]].ravel()
+        near = np.bincount(cells, np.full(len(cells), 1 / graph.shape[1]), len(rows) * parts).reshape(-1, parts)
+        near *= 0.5
+        near[np.arange(len(rows)), part[rows]] += 0.5
+        return near
+
+    router = Router(fit, target, parts, rng)
     filed = router.ranked(fit, 1)[:, 0]
-    near = np.argpartition(-(held @ fit.T), min(k, len(fit)) - 1, axis=1)[:, :k]
-    at = (router.ranked(held, parts)[:, None, :] == filed[near][:, :, None]).argmax(axis=2)
+    near = filed[sample_graph(fit, k, held)]
+    at = np.zeros(near.shape, np.int64)
+    for some in _blocks(len(held), parts):
+        at[some] = np.take_along_axis(np.argsort(router.ranked(held[some], parts), axis=1), near[some], axis=1)
     return router, 1 + int(np.quantile(at, RECALL, method="higher"))
 
 
@@ -154,7 +186,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20) -> DataFrame:
 
     n = distinct.count()
     parts = max(MIN_PARTS, min(MAX_PARTS, n // PART_ROWS)) if n >= MIN_PARTS * (k + 1) else 1  # fewer are all neighbours
-    sample = distinct.select("v", "key").orderBy("key").limit(max(SAMPLE, SAMPLE_PER_PART * parts)).toArrow()["v"].combine_chunks()
+    wanted = max(SAMPLE, SAMPLE_PER_PART * parts)
+    # The rows of smallest key. Keys are evenly spread hashes, so few more than those wanted have to be compared.
+    share = min(1.0, (wanted + 8 * wanted**0.5) / max(1, n))
+    low = distinct.select("v", "key").where(F.col("key") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    sample = low.orderBy("key").limit(wanted).toArrow()["v"].combine_chunks()
     router, visits = learn(sample.flatten().to_numpy().reshape(len(sample), -1), parts, k)
     shared = vectors.sparkSession.sparkContext.broadcast(router)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -130,3 +131,14 @@ def test_cells_hold_every_part_once():
     layout = neighbours.cells([(0, 10, 5), (1, 40_000, 70_000), (2, 30_000, 7), (3, 5_000, 9)])
     assert sorted((p, i) for p, i, *_ in layout) == [(0, 0), (1, 0), (1, 1), (2, 0), (3, 0)]
     assert len({(c) for p, _, _, c, _ in layout if p == 1}) == 2 and {n for p, _, _, _, n in layout if p == 1} == {2}
+
+
+def test_learning_partitions_holds_small_matrices_only(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_CELLS", 50_000)
+    x = np.random.default_rng(4).normal(size=(4_000, 8)).astype(np.float32)
+    tracemalloc.start()
+    router, visits = neighbours.learn(x, 500, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12_000_000  # a matrix of all rows by all parts has 14 MB, one of all rows by all rows 98 MB
+    assert 1 <= visits <= 500 and np.bincount(router.ranked(x, 1)[:, 0], minlength=500).max() < 400
