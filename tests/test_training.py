@@ -95,3 +95,25 @@ def test_new_model_scores_later_readings(spark):
         assert r["distances"][str(r["cluster"])] == near
         ratio = near / max(r["distances"].values())
         assert abs(ratio - r["threshold"]) < 1e-5 or r["is_anomaly"] == (ratio > r["threshold"])
+
+
+def test_large_tables_are_passed_over_a_few_times(spark, monkeypatch):
+    x = np.random.default_rng(6).random((6_000, 2))  # no groups, so centres move for long
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "row_id long, scaled array<double>").repartition(4).persist()
+    monkeypatch.setattr(many_kmeans, "SAMPLE_ROWS", 60)
+    passes, original = [], many_kmeans._pass
+
+    def record(table, *more):
+        n, cost, sums = original(table, *more)
+        passes.append(n[: more[2][1]].sum())
+        return n, cost, sums
+
+    monkeypatch.setattr(many_kmeans, "_pass", record)
+    direct = many_kmeans.fit_many(rows, [9], starts=2)[9]
+    alone = passes.count(len(x))
+    monkeypatch.setattr(many_kmeans, "PART_ROWS", 1_400)
+    passes.clear()
+    fitted = many_kmeans.fit_many(rows, [9], starts=2)[9]
+    assert 0 < passes.count(len(x)) < alone
+    own = ((x[:, None] - fitted.centres) ** 2).sum(2).min(1).sum()
+    assert fitted.cost == pytest.approx(own) and fitted.cost < 1.05 * direct.cost  # counted over all rows
