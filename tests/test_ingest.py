@@ -102,3 +102,11 @@ def test_csv_source_keeps_text_as_written(spark, tmp_path):
     back = {r["reading_id"]: r for r in read_csv(spark, str(tmp_path / "out")).collect()}
     assert back["1"]["alx"] == " 4.5 " and back["1"]["export_note"] == "a, b\nc"
     assert back["2"]["Activity"] is None and back["1"]["Activity"] in ("", None)
+
+
+def test_tasks_keep_their_size_when_readings_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 50)
+    twice = spark.range(1_000).selectExpr("id AS row_id", "id % 3 AS activity")
+    kept = quality.prefer_current(twice.unionByName(twice), None)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) < 100
