@@ -8,7 +8,7 @@ from conftest import folder
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
-from motionlens.operators import clustering
+from motionlens.operators import clustering, many_bisections, many_mixtures
 from motionlens.plans import features, segments
 from motionlens.plans.stages import Run
 from motionlens.schema import CLUSTER
@@ -43,6 +43,27 @@ def test_blobs_are_recovered(spark):
         assert all(len(g) == 1 for g in groups) and len(set.union(*groups)) == 3, algo
 
 
+def test_fits_for_many_k_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = np.vstack([rng.normal(c, 0.02, (200, 3)) for c in (0.1, 0.3, 0.8)])
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "row_id long, scaled array<double>").persist()
+    for module, fit_all in ((many_mixtures, many_mixtures.fit_mixtures), (many_bisections, many_bisections.fit_bisections)):
+        passes, summed = [], module.summed
+        monkeypatch.setattr(module, "summed", lambda *a: passes.append(1) or summed(*a))
+        fits = fit_all(df, [2, 3])
+        together = len(passes)
+        passes.clear()
+        for k in (2, 3):
+            fit_all(df, [k])
+        assert set(fits) == {2, 3} and together < len(passes)
+        groups = fits[3].labels(x).reshape(3, 200)
+        assert (groups == groups[:, :1]).all() and len(set(groups[:, 0])) == 3
+        assert fit_all(df.limit(0), [2]) == {}
+    own = fits[2].labels(x)
+    assert (own[:400] == own[0]).all() and own[400] != own[0]
+    assert fits[2].cost == pytest.approx(sum(((x[own == c] - x[own == c].mean(0)) ** 2).sum() for c in (0, 1)), rel=1e-4)
+
+
 def test_metrics_edge_cases(spark):
     one = spark.createDataFrame([(i, 0, [float(i), 0.0]) for i in range(5)], "row_id long, cluster int, scaled array<double>")
     assert clustering.silhouette_squared(one, dims=2) is None
