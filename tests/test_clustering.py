@@ -8,7 +8,7 @@ from conftest import folder
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
-from motionlens.operators import clustering, many_bisections, many_mixtures
+from motionlens.operators import clustering, many_bisections, many_kmeans, many_mixtures
 from motionlens.plans import features, segments
 from motionlens.plans.stages import Run
 from motionlens.schema import CLUSTER
@@ -101,3 +101,11 @@ def test_the_sweep_and_the_final_model_see_every_clean_reading(spark):
     saved = KMeansModel.load(run.path("cluster_model"))
     relabelled = clustering.predict(saved, feats).select("row_id", CLUSTER).collect()
     assert {tuple(r) for r in relabelled} == {(r["row_id"], r[CLUSTER]) for r in labelled.collect()}
+
+
+def test_mixtures_settle_on_growing_parts_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(many_kmeans, "PART_ROWS", 100)
+    x = np.random.default_rng(4).uniform(size=(2000, 2))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "row_id long, scaled array<double>")
+    sizes = [part.count() for part in many_kmeans.growing_parts(rows, 2000, 42, "scaled")]
+    assert len(sizes) == 2 and 60 < sizes[0] < 140 and 330 < sizes[1] < 470
