@@ -109,3 +109,21 @@ def test_mixtures_settle_on_growing_parts_of_a_large_table(spark, monkeypatch):
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "row_id long, scaled array<double>")
     sizes = [part.count() for part in many_kmeans.growing_parts(rows, 2000, 42, "scaled")]
     assert len(sizes) == 2 and 60 < sizes[0] < 140 and 330 < sizes[1] < 470
+
+
+def test_fits_pass_over_blocks_of_vectors(spark, monkeypatch):
+    x = np.random.default_rng(8).uniform(size=(5000, 3))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "row_id long, scaled array<double>")
+    read, original = [], many_kmeans._pass
+    monkeypatch.setattr(many_kmeans, "_pass", lambda table, *more: read.append(table.count()) or original(table, *more))
+    fit = many_kmeans.fit_many(rows, [3], starts=1)[3]
+    assert max(read) < 100  # values that tasks receive in a pass
+    assert fit.cost == pytest.approx(((x[:, None] - fit.centres) ** 2).sum(2).min(1).sum())
+
+
+def test_a_row_between_equal_centres_counts_once():
+    x = np.array([[0.0, 0.5], [1.0, 0.5], [0.25, 0.5]])
+    centres = np.array([[0.5, 0.0], [0.5, 1.0], [0.5, 0.5], [0.5, 0.5], [9.0, 9.0]])
+    n, cost, sums = many_kmeans._summed(x, centres, np.array([0, 2, 5]))
+    assert n.tolist() == [3, 0, 3, 0, 0]
+    assert cost == pytest.approx([1.3125, 0, 0.5625, 0, 0]) and sums[0] == pytest.approx([1.25, 1.5])
